@@ -13,13 +13,19 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session."""
+    """The shared folder for written tables and checkpoints.
+
+    ``spark.checkpoint.dir`` (or the folder given to ``setCheckpointDir``);
+    when neither is set, the session's table warehouse, which a cluster
+    also places on shared storage.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write tables need a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     return root.rstrip("/")
 
 

@@ -92,9 +92,22 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
     # At most n_buckets rows: a bounded broadcast that prunes stored buckets.
     touched = F.broadcast(upd.select(BUCKET).distinct())
     old = stored.join(touched, BUCKET, "left_semi").select(*cols, BUCKET)
-    merged = combine(old.unionByName(upd.select(*cols, BUCKET)))
+    replace_buckets(spark, combine(old.unionByName(upd.select(*cols, BUCKET))).select(*cols, BUCKET),
+                    path)
+
+
+def replace_buckets(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Replace the buckets of the table at ``path`` that ``rows`` holds with ``rows``.
+
+    The rows are staged first (they may be read from ``path`` itself), then
+    written with dynamic partition overwrite, which leaves other buckets as
+    they are. The staging folder is made and removed by this call.
+    """
+    if not table_exists(spark, path):
+        rows.write.partitionBy(BUCKET).parquet(path)
+        return
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    merged.select(*cols, BUCKET).write.partitionBy(BUCKET).parquet(staging)
+    rows.write.partitionBy(BUCKET).parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
     _remove_own(spark, staging)
