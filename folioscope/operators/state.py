@@ -21,10 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_ZERO = {
-    T.LongType: F.lit(0).cast("long"), T.IntegerType: F.lit(0).cast("int"),
-    T.StringType: F.lit(""), T.ShortType: F.lit(0).cast("short"),
-}
+# Stand-in values of null keys, per key type (paired with an is-null flag).
+_ZERO = {T.LongType: 0, T.IntegerType: 0, T.ShortType: 0, T.StringType: ""}
 
 
 def _surrogate_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -35,8 +33,8 @@ def _surrogate_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list
     """
     cols: list[str] = []
     for i, k in enumerate(keys):
-        dtype = type(df.schema[k].dataType)
-        zero = _ZERO.get(dtype, F.lit(None).cast(df.schema[k].dataType))
+        dtype = df.schema[k].dataType
+        zero = F.lit(_ZERO.get(type(dtype))).cast(dtype)
         df = df.withColumn(f"_kn{i}", F.col(k).isNull()).withColumn(f"_kv{i}", F.coalesce(F.col(k), zero))
         cols += [f"_kn{i}", f"_kv{i}"]
     return df, cols
