@@ -19,7 +19,13 @@ from folioscope.plans import pages as page_jobs
 from folioscope.sources import read_table
 from folioscope.sources.copies import COPY_KEYS
 from folioscope.sources.store import job_dir
-from folioscope.sources.tables import append_new
+from folioscope.sources.tables import append_new, read_stored
+
+CLEAN_EVENTS_SCHEMA = (
+    "event_id long, visitor_id long, site_id long, page_id long, session_id long, seq int, "
+    "client_ts timestamp, received_ts timestamp, kind string, target string, target_index int, "
+    "scroll_y double, viewport_w int, props string, event_date date")
+EVENT_QUARANTINE_SCHEMA = "event_id long, kind string, reason string"
 
 EVENT_COLUMNS = ["event_id", "visitor_id", "site_id", "page_id", "session_id", "seq", "client_ts",
                  "received_ts", "kind", "target", "target_index", "scroll_y", "viewport_w",
@@ -85,8 +91,7 @@ def ingest_events(spark: SparkSession, events: DataFrame, store: str) -> None:
 
 
 def read_clean_events(spark: SparkSession, store: str) -> DataFrame:
-    df = spark.read.parquet(f"{store}/events")
-    return df.select(*EVENT_COLUMNS, F.col("event_date").cast("date").alias("event_date"))
+    return read_stored(spark, f"{store}/events", CLEAN_EVENTS_SCHEMA)
 
 
 def ingest_ui_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +106,7 @@ def quarantine_ui_events(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_dir(spark, "quarantine_ui_events")
     append_new(spark, quarantined_events(read_table(spark, data_dir, "ui_events")),
                f"{store}/quarantine", ["event_id"])
-    return spark.read.parquet(f"{store}/quarantine").select("event_id", "kind", "reason")
+    return read_stored(spark, f"{store}/quarantine", EVENT_QUARANTINE_SCHEMA)
 
 
 # ----------------------------------------------------------------- flags

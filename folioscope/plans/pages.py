@@ -23,6 +23,17 @@ from folioscope.sources.tables import (append_new, read_stored, table_exists, up
 CURRENT_COLUMNS = ["page_id", "site_id", "url", "fetch_id", "fetched_at", "html", "n_fetches"]
 ELEMENT_COLUMNS = ["page_id", "pos", "last_pos", "tag", "attrs", "classes", "text"]
 
+# Schemas of the stored crawl tables.
+FETCH_LOG_SCHEMA = "fetch_id long, page_id long, status int, fetched_at timestamp"
+FETCH_QUARANTINE_SCHEMA = "fetch_id long, page_id long, status int, reason string"
+CURRENT_SCHEMA = ("page_id long, site_id long, url string, fetch_id long, fetched_at timestamp, "
+                  "html string, _bucket int")
+ELEMENTS_SCHEMA = ("page_id long, pos int, last_pos int, tag string, attrs map<string,string>, "
+                   "classes array<string>, text string")
+STORED_ELEMENTS_SCHEMA = ("page_id long, fetch_id long, pos int, last_pos int, tag string, "
+                          "attrs map<string,string>, classes array<string>, text string, "
+                          "_bucket int")
+
 # Class tokens of the portfolio page template: dialog triggers and dialogs.
 SERVICE_TRIGGER = "learn-more-btn"
 SERVICE_DIALOG = "service-modal"
@@ -92,9 +103,10 @@ def read_current(spark: SparkSession, store: str) -> DataFrame:
     The count is read from the fetch log (metadata only), so fetches that
     never win still count.
     """
-    counts = (spark.read.parquet(f"{store}/fetches").groupBy("page_id")
+    counts = (read_stored(spark, f"{store}/fetches", FETCH_LOG_SCHEMA).groupBy("page_id")
               .agg(F.count(F.lit(1)).cast("long").alias("n_fetches")))
-    return read_stored(spark, f"{store}/current").join(counts, "page_id").select(*CURRENT_COLUMNS)
+    return (read_stored(spark, f"{store}/current", CURRENT_SCHEMA).join(counts, "page_id")
+            .select(*CURRENT_COLUMNS))
 
 
 def ingest_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +121,7 @@ def quarantine_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_dir(spark, "quarantine_page_fetches")
     append_new(spark, quarantined_fetches(read_table(spark, data_dir, "site_pages")),
                f"{store}/quarantine", ["fetch_id"])
-    return spark.read.parquet(f"{store}/quarantine").select("fetch_id", "page_id", "status", "reason")
+    return read_stored(spark, f"{store}/quarantine", FETCH_QUARANTINE_SCHEMA)
 
 
 # --------------------------------------------------------------- elements
@@ -127,7 +139,7 @@ def extract_page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the element table of the current pages and return it."""
     path = f"{job_dir(spark, 'extract_page_elements')}/elements"
     current_elements(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path).select(*ELEMENT_COLUMNS)
+    return read_stored(spark, path, ELEMENTS_SCHEMA)
 
 
 def nav_links(elements: DataFrame) -> DataFrame:
@@ -263,13 +275,16 @@ def refresh_elements(spark: SparkSession, site_pages: DataFrame, store: str) ->
     the buckets holding changed pages.
     """
     ingest_fetches(spark, site_pages, store)
-    current = read_stored(spark, f"{store}/current").select("page_id", "fetch_id", "html")
+    current = read_stored(spark, f"{store}/current", CURRENT_SCHEMA).select("page_id", "fetch_id", "html")
     elements_path = f"{store}/elements"
     if table_exists(spark, elements_path):
-        done = spark.read.parquet(elements_path).select("page_id", "fetch_id").distinct()
+        done = (read_stored(spark, elements_path, STORED_ELEMENTS_SCHEMA)
+                .select("page_id", "fetch_id").distinct())
         changed = current.join(done, ["page_id", "fetch_id"], "left_anti")
     else:
         changed = current
+    if changed.isEmpty():
+        return
     fresh = page_elements(changed, carry=("fetch_id",))
 
     def combine(df: DataFrame) -> DataFrame:
@@ -284,7 +299,7 @@ def refresh_page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored element table in step with the crawl and return it."""
     store = job_dir(spark, "refresh_page_elements")
     refresh_elements(spark, read_table(spark, data_dir, "site_pages"), store)
-    return (read_stored(spark, f"{store}/elements")
+    return (read_stored(spark, f"{store}/elements", STORED_ELEMENTS_SCHEMA)
             .select("page_id", "fetch_id", *ELEMENT_COLUMNS[1:]))
 
 

@@ -26,6 +26,12 @@ WRITE_COLUMNS = ["write_id", "visitor_id", "site_id", "seq", "written_at", "rece
                  "storage_key", "storage_value"]
 WRITE_ORDER = ["written_at", "seq", "write_id"]
 
+# Schemas of the stored write log and saved-settings table.
+WRITE_LOG_SCHEMA = ("write_id long, visitor_id long, site_id long, seq long, written_at timestamp, "
+                    "received_at timestamp, storage_key string, storage_value string, write_date date")
+_WIN = "struct<written_at: timestamp, seq: long, write_id: long, value: string>"
+SETTINGS_SCHEMA = f"visitor_id long, site_id long, theme_w {_WIN}, icon_w {_WIN}, _bucket int"
+
 # Storage keys the page writes on each theme toggle.
 THEME_KEY = "saved-theme"
 ICON_KEY = "saved-icon"
@@ -54,8 +60,7 @@ def ingest_storage_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean storage-write log and return it."""
     store = job_dir(spark, "ingest_storage_writes")
     ingest_writes(spark, read_table(spark, data_dir, "storage_writes"), store)
-    return (spark.read.parquet(f"{store}/writes")
-            .select(*WRITE_COLUMNS, F.col("write_date").cast("date").alias("write_date")))
+    return read_stored(spark, f"{store}/writes", WRITE_LOG_SCHEMA)
 
 
 # --------------------------------------------------------- latest values
@@ -109,7 +114,7 @@ def merge_settings(spark: SparkSession, writes: DataFrame, path: str) -> None:
 
 
 def read_settings(spark: SparkSession, path: str) -> DataFrame:
-    return settings_view(read_stored(spark, path))
+    return settings_view(read_stored(spark, path, SETTINGS_SCHEMA))
 
 
 def merge_saved_settings(spark: SparkSession, data_dir: str) -> DataFrame:

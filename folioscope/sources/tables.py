@@ -22,6 +22,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from folioscope.operators.state import latest_value
 
@@ -44,8 +45,16 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a stored table with its declared schema (empty when nothing was written yet).
+
+    A partitioned table written from an empty batch holds no files, so the
+    schema always comes from the caller, never from inference.
+    """
+    if table_exists(spark, path):
+        df = spark.read.schema(schema).parquet(path)
+    else:
+        df = spark.createDataFrame([], schema)
     return df.drop(BUCKET) if BUCKET in df.columns else df
 
 
@@ -63,7 +72,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[st
     """
     key = list(key)
     if table_exists(spark, path):
-        stored = spark.read.parquet(path).select(*partition_by, *key)
+        stored = spark.read.schema(rows.schema).parquet(path).select(*partition_by, *key)
         rows = rows.join(stored, [*partition_by, *key], "left_anti")
     writer = rows.write.mode("append")
     if partition_by:
@@ -88,7 +97,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
         merged = combine(upd.select(*cols, BUCKET))
         merged.select(*cols, BUCKET).write.partitionBy(BUCKET).parquet(path)
         return
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(upd.select(*cols, BUCKET).schema).parquet(path)
     # At most n_buckets rows: a bounded broadcast that prunes stored buckets.
     touched = F.broadcast(upd.select(BUCKET).distinct())
     old = stored.join(touched, BUCKET, "left_semi").select(*cols, BUCKET)
@@ -108,11 +117,17 @@ def replace_buckets(spark: SparkSession, rows: DataFrame, path: str) -> None:
         return
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
     rows.write.partitionBy(BUCKET).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    if _has_partitions(spark, staging):
+        (spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
     _remove_own(spark, staging)
 
 
+def _has_partitions(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return any(st.isDirectory() for st in fs.listStatus(p))
+
+
 def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
                   order: Sequence[str], n_buckets: int = 64) -> None:
     """Merge ``updates`` into the table at ``path``: per key the greatest ``order`` wins."""

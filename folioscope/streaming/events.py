@@ -24,6 +24,22 @@ from folioscope.streaming.runner import file_stream, run
 
 BAND_KEY = ["page_id", "viewport_w", "section_pos"]
 
+# Schemas of the sinks and side tables.
+HEADER_SINK_SCHEMA = ("event_id long, scroll_y double, sticky boolean, show_top_button boolean, "
+                      "event_date date")
+LOAD_SINK_SCHEMA = ("event_id long, visitor_id long, site_id long, page_id long, "
+                    "saved_theme string, saved_icon string, dark boolean, sun boolean, "
+                    "event_date date")
+SECTION_SINK_SCHEMA = ("event_id long, page_id long, viewport_w int, scroll_y double, "
+                       "section_pos int, section_id string, event_date date")
+NAV_SINK_SCHEMA = ("event_id long, page_id long, link_pos int, href string, section_id string, "
+                   "event_date date")
+LINKS_SCHEMA = "page_id long, section_id string, link_pos int, href string, n_matches long"
+HITS_SCHEMA = ("page_id long, viewport_w int, section_pos int, section_id string, event_id long, "
+               "visitor_id long, _bucket int")
+COUNTS_SCHEMA = ("page_id long, viewport_w int, section_pos int, section_id string, "
+                 "n_events long, n_visitors long, _bucket int")
+
 
 def _persisted(on_batch):
     def wrapped(df: DataFrame, batch_id: int) -> None:
@@ -71,14 +87,14 @@ def run_header_flags(spark: SparkSession, source_dir: str, store: str, glob: str
     _append_per_event(spark, source_dir, store, glob, max_files_per_trigger, event_jobs.header_flags)
 
 
-def read_sink(spark: SparkSession, store: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{store}/sink").select(*columns)
+def read_sink(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    return read_stored(spark, f"{store}/sink", schema).drop("event_date")
 
 
 def header_scroll_flags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_dir(spark, "header_scroll_flags_stream")
     run_header_flags(spark, data_dir, store, glob="ui_events.parquet")
-    return read_sink(spark, store, ["event_id", "scroll_y", "sticky", "show_top_button"])
+    return read_sink(spark, store, HEADER_SINK_SCHEMA)
 
 
 def run_load_themes(spark: SparkSession, source_dir: str, store: str, glob: str | None = None,
@@ -90,8 +106,7 @@ def run_load_themes(spark: SparkSession, source_dir: str, store: str, glob: str
 def theme_at_page_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_dir(spark, "theme_at_page_load_stream")
     run_load_themes(spark, data_dir, store, glob="ui_events.parquet")
-    return read_sink(spark, store, ["event_id", "visitor_id", "site_id", "page_id", "saved_theme",
-                                    "saved_icon", "dark", "sun"])
+    return read_sink(spark, store, LOAD_SINK_SCHEMA)
 
 
 # ------------------------------------------------------------ section bands
@@ -115,8 +130,7 @@ def scroll_active_section_stream(spark: SparkSession, data_dir: str) -> DataFram
     store = job_dir(spark, "scroll_active_section_stream")
     run_active_sections(spark, data_dir, store, glob="ui_events.parquet",
                         layouts=read_table(spark, data_dir, "section_layouts"))
-    return read_sink(spark, store, ["event_id", "page_id", "viewport_w", "scroll_y",
-                                    "section_pos", "section_id"])
+    return read_sink(spark, store, SECTION_SINK_SCHEMA)
 
 
 def run_active_nav_links(spark: SparkSession, source_dir: str, store: str, layouts: DataFrame,
@@ -126,7 +140,7 @@ def run_active_nav_links(spark: SparkSession, source_dir: str, store: str, layou
     links_path = f"{store}/_links"
     if not table_exists(spark, links_path):
         links.write.parquet(links_path)
-    static_links = spark.read.parquet(links_path)
+    static_links = read_stored(spark, links_path, LINKS_SCHEMA)
     bands = event_jobs.section_bands(layouts).persist()
 
     def transform(batch: DataFrame) -> DataFrame:
@@ -144,7 +158,7 @@ def scroll_active_nav_link_stream(spark: SparkSession, data_dir: str) -> DataFra
     links = page_jobs.section_links(page_jobs.current_elements(spark, data_dir))
     run_active_nav_links(spark, data_dir, store, glob="ui_events.parquet",
                          layouts=read_table(spark, data_dir, "section_layouts"), links=links)
-    return read_sink(spark, store, ["event_id", "page_id", "link_pos", "href", "section_id"])
+    return read_sink(spark, store, NAV_SINK_SCHEMA)
 
 
 # ------------------------------------------------------------- band counts
@@ -169,10 +183,8 @@ def run_scroll_counts(spark: SparkSession, source_dir: str, store: str, layouts:
                 .select(*BAND_KEY, "section_id", "event_id", "visitor_id")
                 .withColumn(BUCKET, key_bucket(BAND_KEY, 64)))
         append_new(s, hits, hits_path, ["event_id", *BAND_KEY], partition_by=[BUCKET])
-        if not table_exists(s, hits_path):
-            return
         touched = F.broadcast(hits.select(BUCKET).distinct())
-        counts = (s.read.parquet(hits_path).join(touched, BUCKET, "left_semi")
+        counts = (s.read.schema(HITS_SCHEMA).parquet(hits_path).join(touched, BUCKET, "left_semi")
                   .groupBy(*BAND_KEY)
                   .agg(F.first("section_id").alias("section_id"),
                        F.count(F.lit(1)).alias("n_events"),
@@ -192,7 +204,7 @@ def run_scroll_counts(spark: SparkSession, source_dir: str, store: str, layouts:
 def read_scroll_counts(spark: SparkSession, store: str,
                        layouts: DataFrame | None = None) -> DataFrame:
     """Counts of the bands seen so far; with ``layouts``, unseen bands show zeros."""
-    counts = (read_stored(spark, f"{store}/sink")
+    counts = (read_stored(spark, f"{store}/sink", COUNTS_SCHEMA)
               .select(*BAND_KEY, "section_id", F.col("n_events").cast("long"),
                       F.col("n_visitors").cast("long")))
     if layouts is None:

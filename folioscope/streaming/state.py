@@ -28,6 +28,18 @@ from folioscope.streaming.runner import file_stream, run
 
 STORAGE_KEY = ["visitor_id", "site_id", "storage_key"]
 
+# Schemas of the sinks and side tables.
+LATEST_VALUES_SCHEMA = ("visitor_id long, site_id long, storage_key string, written_at timestamp, "
+                        "seq long, write_id long, storage_value string, _bucket int")
+LATEST_EVENTS_SCHEMA = ("user_id long, event_type string, ts timestamp_ntz, event_id long, "
+                        "value double, props string, _bucket int")
+MARKS_SCHEMA = ("visitor_id long, page_id long, item int, "
+                "last struct<client_ts: timestamp, event_id: long>, _bucket int")
+THEME_EVENTS_SCHEMA = ("event_id long, visitor_id long, site_id long, client_ts timestamp, "
+                       "kind string, target string, props string, _bucket int")
+THEME_SINK_SCHEMA = ("event_id long, visitor_id long, site_id long, client_ts timestamp, "
+                     "dark boolean, _ver long, _bucket int")
+
 
 def _latest_struct(order: list[str], values: list[str]) -> F.Column:
     return F.max(F.struct(*[F.col(c) for c in dict.fromkeys([*order, *values])]))
@@ -49,7 +61,7 @@ def run_latest_storage_values(spark: SparkSession, source_dir: str, store: str,
 
 
 def read_latest_storage_values(spark: SparkSession, store: str) -> DataFrame:
-    return read_stored(spark, f"{store}/sink").select(
+    return read_stored(spark, f"{store}/sink", LATEST_VALUES_SCHEMA).select(
         *STORAGE_KEY, "storage_value", "write_id", "written_at")
 
 
@@ -94,7 +106,8 @@ def run_latest_events(spark: SparkSession, source_dir: str, store: str, glob: st
 
 
 def read_latest_events(spark: SparkSession, store: str) -> DataFrame:
-    return read_stored(spark, f"{store}/sink").select(*EVENT_KEY, "event_id", "ts", "value", "props")
+    return read_stored(spark, f"{store}/sink", LATEST_EVENTS_SCHEMA).select(
+        *EVENT_KEY, "event_id", "ts", "value", "props")
 
 
 def shared_latest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +148,7 @@ def run_open_service_dialogs(spark: SparkSession, source_dir: str, store: str,
 
 
 def read_open_service_dialogs(spark: SparkSession, store: str) -> DataFrame:
-    marks = read_stored(spark, f"{store}/marks")
+    marks = read_stored(spark, f"{store}/marks", MARKS_SCHEMA)
     clears = marks.where(F.col("item") == -1).select(*DIALOG_KEY, F.col("last").alias("_clear"))
     adds = marks.where(F.col("item") >= 0)
     return (adds.join(clears, DIALOG_KEY, "left")
@@ -167,7 +180,7 @@ def run_theme_toggle_state(spark: SparkSession, source_dir: str, store: str,
                  .withColumn(BUCKET, key_bucket(THEME_KEY, 64)))
         append_new(s, batch, events_path, ["event_id"], partition_by=[BUCKET])
         touched_keys = batch.select(BUCKET, *THEME_KEY).distinct()
-        history = (s.read.parquet(events_path)
+        history = (s.read.schema(THEME_EVENTS_SCHEMA).parquet(events_path)
                    .join(F.broadcast(batch.select(BUCKET).distinct()), BUCKET, "left_semi")
                    .join(touched_keys, [BUCKET, *THEME_KEY], "left_semi"))
         states = (visit_jobs.theme_states(history, restore=False)
@@ -189,7 +202,7 @@ def _persist(on_batch):
 
 
 def read_theme_toggle_state(spark: SparkSession, store: str) -> DataFrame:
-    return read_stored(spark, f"{store}/sink").select(
+    return read_stored(spark, f"{store}/sink", THEME_SINK_SCHEMA).select(
         "event_id", "visitor_id", "site_id", "client_ts", "dark")
 
 
