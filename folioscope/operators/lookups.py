@@ -68,7 +68,7 @@ def pair_by_position(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 def first_containing(needles: DataFrame, targets: DataFrame, keys: Sequence[str],
                      needle: str, haystack: str, order: str,
-                     carry: Sequence[str] = ()) -> DataFrame:
+                     carry: Sequence[str] = (), null_safe: bool = False) -> DataFrame:
     """For each distinct ``(keys, needle)``, the first target whose text contains it.
 
     The match is a literal, case-sensitive substring test; an empty or null
@@ -77,7 +77,9 @@ def first_containing(needles: DataFrame, targets: DataFrame, keys: Sequence[str]
     ``carry`` columns of it (nulls when none), and ``n_matches``.
 
     Candidates only meet within a key group, and the aggregate that picks the
-    first match runs on the join's key partitioning (no second shuffle).
+    first match runs on the join's key partitioning (no second shuffle). Keys
+    are compared with plain equality, which keeps an existing partitioning of
+    both sides usable; ``null_safe=True`` makes null keys meet each other.
     """
     keys = list(keys)
     n = needles.select(*keys, needle).dropDuplicates()
@@ -88,7 +90,7 @@ def first_containing(needles: DataFrame, targets: DataFrame, keys: Sequence[str]
                        *[F.col(c).alias(f"_t_c{i}") for i, c in enumerate(carry)])
     cond = F.lit(True)
     for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(tk[k]))
+        cond = cond & (F.col(k).eqNullSafe(F.col(tk[k])) if null_safe else F.col(k) == F.col(tk[k]))
     cond = cond & (F.length(F.col(needle)) > 0) & F.col("_t_hay").contains(F.col(needle))
     joined = n.join(t, cond, "left")
     hit = F.col("_t_order").isNotNull()

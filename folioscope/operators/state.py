@@ -61,14 +61,25 @@ def toggle_state(events: DataFrame, keys: Sequence[str], order: Sequence[str], f
     order values do. ``distinct_on`` names copy columns
     (such as an event id) whose repeats count once; copies are dropped inside
     the scan's own partitioning, without a shuffle of their own.
+
+    Output: the keys, the order and copy columns, and ``name``. ``flip``,
+    ``reset`` and ``bucket`` may use any input column.
     """
     keys = list(keys)
+    order = list(order)
+    carry = list(dict.fromkeys([*order, *distinct_on]))
     df, kcols = _surrogate_keys(events, keys)
-    init = initial if isinstance(initial, Column) else F.lit(bool(initial))
-    df = (df.withColumn("_f", F.when(flip, 1).otherwise(0))
-            .withColumn("_r", reset if reset is not None else F.lit(None).cast("boolean"))
-            .withColumn("_i", init)
-            .withColumn("_b", F.struct(bucket.isNotNull().alias("has"), bucket.alias("at"))))
+    literal_init = not isinstance(initial, Column)
+    # Only the surrogate keys, order and copy columns and the derived flags
+    # pass the shuffle; keys are rebuilt from the surrogates at the end. Both
+    # the row pass and the bucket summary then read the very same shuffle
+    # output (Spark reuses the exchange) instead of shuffling the log twice.
+    df = df.select(
+        *kcols, *[F.col(c) for c in carry if c not in keys],
+        F.when(flip, 1).otherwise(0).alias("_f"),
+        (reset if reset is not None else F.lit(None).cast("boolean")).alias("_r"),
+        *([] if literal_init else [initial.alias("_i")]),
+        F.struct(bucket.isNotNull().alias("has"), bucket.alias("at")).alias("_b"))
     part = [*kcols, "_b"]
     df = df.repartition(*part)
     if distinct_on:
@@ -84,7 +95,7 @@ def toggle_state(events: DataFrame, keys: Sequence[str], order: Sequence[str], f
     # when it holds a reset.
     summary = (df.groupBy(*part)
                .agg(F.sum("_f").alias("_n"),
-                    F.first("_i").alias("_i"),
+                    (F.lit(bool(initial)) if literal_init else F.first("_i")).alias("_i"),
                     F.max_by(F.when(reset_row, F.struct(F.col("_r").alias("v"),
                                                          (F.col("_c") - F.col("_f")).alias("base"))),
                              F.when(reset_row, F.struct(*order_cols))).alias("_lr")))
@@ -103,11 +114,13 @@ def toggle_state(events: DataFrame, keys: Sequence[str], order: Sequence[str], f
         F.when(F.col("_lb").isNull(), F.col("_i") != (F.col("_pprev") % 2 == 1))
          .otherwise(F.col("_lb.end") != ((F.col("_pprev") - F.col("_lb.p")) % 2 == 1))
          .alias("_start")))
-    out = df.drop("_i").join(start, part, "inner")
-    state = (F.when(F.col("_last").isNull(), F.col("_start") != (F.col("_c") % 2 == 1))
+    out = df.join(start, part, "inner")
+    entering = F.col("_start") if literal_init else F.coalesce(F.col("_start"), F.col("_i"))
+    state = (F.when(F.col("_last").isNull(), entering != (F.col("_c") % 2 == 1))
              .otherwise(F.col("_last.v") != ((F.col("_c") - F.col("_last.base")) % 2 == 1)))
-    return (out.withColumn(name, state)
-            .drop(*kcols, "_f", "_r", "_b", "_c", "_last", "_start"))
+    rebuilt = [F.when(F.col(f"_kn{i}"), F.lit(None)).otherwise(F.col(f"_kv{i}"))
+               .cast(events.schema[k].dataType).alias(k) for i, k in enumerate(keys)]
+    return out.select(*rebuilt, *[F.col(c) for c in carry if c not in keys], state.alias(name))
 
 
 def active_set(events: DataFrame, keys: Sequence[str], order: Sequence[str], item: Column,

@@ -139,16 +139,24 @@ def section_bands(layouts: DataFrame) -> DataFrame:
 
 
 def scroll_events(events: DataFrame) -> DataFrame:
-    return distinct_events(events.where(F.col("kind") == "scroll"))
+    """Scroll events; copies are removed by the band lookup that follows."""
+    return events.where(F.col("kind") == "scroll")
 
 
 def active_sections(scrolls: DataFrame, layouts: DataFrame,
                     extra: tuple[str, ...] = ()) -> DataFrame:
-    """Every scroll event with each section band of its page and width holding its offset."""
+    """Every scroll event with each section band of its page and width holding its offset.
+
+    Redelivered copies are dropped after the lookup, on the lookup's own
+    ``(page_id, viewport_w)`` partitioning (copies share page and width), so
+    the event log is shuffled once rather than once for copies and once for
+    the join.
+    """
     pts = scrolls.select("event_id", "page_id", "viewport_w", "scroll_y", *extra)
-    return range_lookup(pts, section_bands(layouts), "scroll_y", "offset_top", "height",
-                        offset=SECTION_OFFSET, keys=["page_id", "viewport_w"],
-                        band_cols=["section_pos", "section_id"])
+    matched = range_lookup(pts, section_bands(layouts), "scroll_y", "offset_top", "height",
+                           offset=SECTION_OFFSET, keys=["page_id", "viewport_w"],
+                           band_cols=["section_pos", "section_id"])
+    return matched.dropDuplicates(["page_id", "viewport_w", "event_id", "section_pos"])
 
 
 def scroll_active_section(spark: SparkSession, data_dir: str) -> DataFrame:

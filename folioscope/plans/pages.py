@@ -131,15 +131,25 @@ def page_elements(current: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return explode_elements(current, "page_id", "html", carry=carry)
 
 
-def current_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_elements(current_pages(read_table(spark, data_dir, "site_pages")))
+def write_elements(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
+    """Extract the element table of ``current`` pages into ``path`` and return it read back.
+
+    Reports read the written table: the pages are tokenized once, and every
+    report branch scans Parquet with only the columns it needs.
+    """
+    page_elements(current).write.parquet(path)
+    return read_stored(spark, path, ELEMENTS_SCHEMA)
+
+
+def current_elements(spark: SparkSession, data_dir: str, job: str = "page_elements") -> DataFrame:
+    """The element table of the current pages of the crawl log at ``data_dir``."""
+    path = f"{job_dir(spark, job)}/elements"
+    return write_elements(spark, current_pages(read_table(spark, data_dir, "site_pages")), path)
 
 
 def extract_page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the element table of the current pages and return it."""
-    path = f"{job_dir(spark, 'extract_page_elements')}/elements"
-    current_elements(spark, data_dir).write.parquet(path)
-    return read_stored(spark, path, ELEMENTS_SCHEMA)
+    return current_elements(spark, data_dir, "extract_page_elements")
 
 
 def nav_links(elements: DataFrame) -> DataFrame:
@@ -258,9 +268,11 @@ def layout_mismatches(layouts: DataFrame, current: DataFrame, elements: DataFram
 
 
 def layout_markup_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = current_pages(read_table(spark, data_dir, "site_pages"))
-    return layout_mismatches(read_table(spark, data_dir, "section_layouts"), current,
-                             page_elements(current))
+    store = job_dir(spark, "layout_markup_mismatch")
+    ingest_fetches(spark, read_table(spark, data_dir, "site_pages"), store)
+    current = read_current(spark, store)
+    elements = write_elements(spark, current, f"{store}/elements")
+    return layout_mismatches(read_table(spark, data_dir, "section_layouts"), current, elements)
 
 
 # ------------------------------------------------------- element refresh

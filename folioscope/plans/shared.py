@@ -134,7 +134,8 @@ def click_toggle(events: DataFrame) -> DataFrame:
     """Each user's on/off state after every event; clicks flip it, start off."""
     flip = F.col("event_type") == "click"
     out = toggle_state(events, ["user_id"], ["ts", "event_id", "event_type", "value", "props"],
-                       flip, hour_bucket("ts"), name="is_on", distinct_on=EVENT_COLUMNS)
+                       flip, hour_bucket("ts"), name="is_on",
+                       distinct_on=[c for c in EVENT_COLUMNS if c != "user_id"])
     return out.select("event_id", "user_id", "ts", "event_type", "is_on")
 
 

@@ -63,7 +63,7 @@ def key_bucket(keys: Sequence[str], n_buckets: int):
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str],
-               partition_by: Sequence[str] = ()) -> int | None:
+               partition_by: Sequence[str] = ()) -> None:
     """Append the rows whose ``key`` the stored table does not hold yet.
 
     ``rows`` must already hold one row per key. ``partition_by`` columns must
@@ -74,11 +74,11 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[st
     if table_exists(spark, path):
         stored = spark.read.schema(rows.schema).parquet(path).select(*partition_by, *key)
         rows = rows.join(stored, [*partition_by, *key], "left_anti")
-    writer = rows.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return None
+        # Rebalance: one writer per small partition value, big ones split by AQE.
+        rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        rows.write.mode("append").parquet(path)
 
 
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
@@ -94,8 +94,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
     cols = updates.columns
     upd = updates.withColumn(BUCKET, key_bucket(keys, n_buckets))
     if not table_exists(spark, path):
-        merged = combine(upd.select(*cols, BUCKET))
-        merged.select(*cols, BUCKET).write.partitionBy(BUCKET).parquet(path)
+        _write_buckets(combine(upd.select(*cols, BUCKET)).select(*cols, BUCKET), path)
         return
     stored = spark.read.schema(upd.select(*cols, BUCKET).schema).parquet(path)
     # At most n_buckets rows: a bounded broadcast that prunes stored buckets.
@@ -113,16 +112,20 @@ def replace_buckets(spark: SparkSession, rows: DataFrame, path: str) -> None:
     they are. The staging folder is made and removed by this call.
     """
     if not table_exists(spark, path):
-        rows.write.partitionBy(BUCKET).parquet(path)
+        _write_buckets(rows, path)
         return
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    rows.write.partitionBy(BUCKET).parquet(staging)
+    _write_buckets(rows, staging)
     if _has_partitions(spark, staging):
         (spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
     _remove_own(spark, staging)
 
 
+def _write_buckets(rows: DataFrame, path: str) -> None:
+    rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+
+
 def _has_partitions(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return any(st.isDirectory() for st in fs.listStatus(p))

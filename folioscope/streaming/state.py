@@ -24,6 +24,21 @@ from folioscope.sources.tables import (BUCKET, append_new, key_bucket, read_stor
                                        upsert_latest)
 from folioscope.streaming.runner import file_stream, run
 
+def _persist(on_batch):
+    """Cache a raw micro-batch that the handler reads more than once.
+
+    Aggregated (stateful) micro-batches are written by one action each and
+    are not cached.
+    """
+    def wrapped(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            on_batch(df, batch_id)
+        finally:
+            df.unpersist()
+    return wrapped
+
+
 # ---------------------------------------------------------- latest values
 
 STORAGE_KEY = ["visitor_id", "site_id", "storage_key"]
@@ -191,16 +206,6 @@ def run_theme_toggle_state(spark: SparkSession, source_dir: str, store: str,
     run(stream, _persist(on_batch), f"{store}/_checkpoint")
 
 
-def _persist(on_batch):
-    def wrapped(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            on_batch(df, batch_id)
-        finally:
-            df.unpersist()
-    return wrapped
-
-
 def read_theme_toggle_state(spark: SparkSession, store: str) -> DataFrame:
     return read_stored(spark, f"{store}/sink", THEME_SINK_SCHEMA).select(
         "event_id", "visitor_id", "site_id", "client_ts", "dark")
