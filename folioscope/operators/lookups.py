@@ -22,46 +22,68 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
 
 # ---------------------------------------------------------------- pairing
 
+def pair_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], left: Column,
+                right: Column, left_cols: Sequence[str], right_cols: Sequence[str],
+                idx: str = "idx") -> DataFrame:
+    """Pair the i-th left row with the i-th right row of each key group, both sides in one frame.
+
+    ``left`` and ``right`` mark the rows of each side (a row may be on both);
+    each side is numbered 0, 1, ... by ``order`` within its key. Output: the
+    keys, ``idx``, a struct ``l`` of ``left_cols`` of the left row and a
+    struct ``r`` of ``right_cols`` of the matching right row (null when the
+    right side has no row of that index). Surplus right rows are dropped.
+
+    One window per key numbers both sides; each row then becomes one entry per
+    side it belongs to, and an aggregate on ``(keys, idx)`` gathers the pairs.
+    The aggregate and the entry step run on the window's key partitioning, so
+    the rows are shuffled once.
+    """
+    keys = list(keys)
+    w = (Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_l = F.coalesce(left, F.lit(False))
+    is_r = F.coalesce(right, F.lit(False))
+    lstruct = F.struct(*[F.col(c) for c in left_cols])
+    rstruct = F.struct(*[F.col(c) for c in right_cols])
+    entry = lambda i, l, r: F.struct(i.cast("int").alias("i"), l.alias("l"), r.alias("r"))
+    numbered = (rows.withColumn("_nl", F.count_if(is_l).over(w))
+                .withColumn("_nr", F.count_if(is_r).over(w)))
+    entries = numbered.select(*keys, F.explode(F.filter(F.array(
+        F.when(is_l, entry(F.col("_nl") - 1, lstruct, F.lit(None).cast(rstruct_type(rows, rstruct)))),
+        F.when(is_r, entry(F.col("_nr") - 1, F.lit(None).cast(rstruct_type(rows, lstruct)), rstruct))),
+        lambda e: e.isNotNull())).alias("_e"))
+    pairs = (entries.groupBy(*keys, F.col("_e.i").alias(idx))
+             .agg(F.first("_e.l", ignorenulls=True).alias("l"),
+                  F.first("_e.r", ignorenulls=True).alias("r")))
+    return pairs.where(F.col("l").isNotNull())
+
+
+def rstruct_type(df: DataFrame, struct: Column):
+    return df.select(struct).schema[0].dataType
+
+
 def pair_by_position(left: DataFrame, right: DataFrame, keys: Sequence[str],
                      left_order: Sequence[str], right_order: Sequence[str],
                      idx: str = "idx") -> DataFrame:
     """Pair the i-th left row with the i-th right row of each key group.
 
-    Rows are numbered 0, 1, ... per key by their order columns. Output: the
-    keys, ``idx``, a struct ``l`` of the left row and a struct ``r`` of the
-    matching right row (null when the right side has no row of that index).
-    Surplus right rows are dropped.
-
-    Both sides are tagged, unioned and numbered in one window pass per key;
-    the pairs are then gathered with an aggregate on ``(keys, idx)``, which the
-    window's key partitioning already satisfies, so there is one shuffle.
+    Rows are numbered 0, 1, ... per key by their order columns (the same
+    number of order columns on both sides). Output as ``pair_within``, with
+    ``l`` holding all non-key left columns and ``r`` all non-key right ones.
     """
     keys = list(keys)
+    if len(left_order) != len(right_order):
+        raise ValueError("left_order and right_order need the same length")
     lcols = [c for c in left.columns if c not in keys]
     rcols = [c for c in right.columns if c not in keys]
-    lo = [F.col(c) for c in left_order]
-    ro = [F.col(c) for c in right_order]
-    if len(lo) != len(ro):
-        raise ValueError("left_order and right_order need the same length")
-    both = (
-        left.select(*keys, F.lit(0).alias("_side"), F.struct(*lo).alias("_o"),
-                    F.struct(*lcols).alias("l"), F.lit(None).cast(right.select(F.struct(*rcols)).schema[0].dataType).alias("r"))
-        .unionByName(
-            right.select(*keys, F.lit(1).alias("_side"), F.struct(*ro).alias("_o"),
-                         F.lit(None).cast(left.select(F.struct(*lcols)).schema[0].dataType).alias("l"),
-                         F.struct(*rcols).alias("r")))
-    )
-    w = (Window.partitionBy(*keys).orderBy("_side", "_o")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = (both
-                .withColumn("_nl", F.count_if(F.col("_side") == 0).over(w))
-                .withColumn("_nr", F.count_if(F.col("_side") == 1).over(w))
-                .withColumn(idx, F.when(F.col("_side") == 0, F.col("_nl") - 1)
-                            .otherwise(F.col("_nr") - 1).cast("int")))
-    pairs = (numbered.groupBy(*keys, idx)
-             .agg(F.first("l", ignorenulls=True).alias("l"),
-                  F.first("r", ignorenulls=True).alias("r")))
-    return pairs.where(F.col("l").isNotNull())
+    lsel = left.select(*keys, *[F.col(c).alias(f"_o{i}") for i, c in enumerate(left_order)],
+                       F.struct(*lcols).alias("_ls"), F.lit(True).alias("_isl"))
+    rsel = right.select(*keys, *[F.col(c).alias(f"_o{i}") for i, c in enumerate(right_order)],
+                        F.struct(*rcols).alias("_rs"), F.lit(False).alias("_isl"))
+    both = lsel.unionByName(rsel, allowMissingColumns=True)
+    order = [f"_o{i}" for i in range(len(left_order))] + ["_isl"]
+    pairs = pair_within(both, keys, order, F.col("_isl"), ~F.col("_isl"), ["_ls"], ["_rs"], idx)
+    return pairs.select(*keys, idx, F.col("l._ls").alias("l"), F.col("r._rs").alias("r"))
 
 
 # ---------------------------------------------------------- first contains

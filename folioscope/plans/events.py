@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioscope.functions.columns import utc_date
+from folioscope.functions.columns import json_string_field, utc_date
 from folioscope.operators import range_lookup, threshold_flags
 from folioscope.plans import pages as page_jobs
 from folioscope.sources import read_table
@@ -342,3 +342,34 @@ FROM {_BANDS} b
 LEFT JOIN m USING (page_id, viewport_w, section_pos)
 GROUP BY ALL
 """
+
+
+# ------------------------------------------------------------ nav clicks
+
+def nav_click_targets(events: DataFrame, markup_sections: DataFrame) -> DataFrame:
+    """Each nav-link click with the section its link points to on the page's markup.
+
+    The link target is the ``href`` the click reports in its props; the part
+    after ``#`` names a section id (exact, case-sensitive), as the page's
+    anchor navigation does. ``section_pos`` is the first section of the page
+    with that id (null when the page has none, or the link has no fragment).
+    """
+    clicks = distinct_events(events.where((F.col("kind") == "click")
+                                          & (F.col("target") == "nav-link")))
+    href = json_string_field("props", "href")
+    parsed = clicks.select(
+        "event_id", "visitor_id", "page_id", href.alias("href"),
+        F.when(href.contains("#"), F.substring_index(href, "#", -1)).alias("fragment"))
+    first_section = (markup_sections.where(F.col("section_id").isNotNull())
+                     .groupBy("page_id", "section_id")
+                     .agg(F.min("section_pos").alias("section_pos"))
+                     .withColumnRenamed("section_id", "fragment"))
+    return (parsed.join(first_section, ["page_id", "fragment"], "left")
+            .select("event_id", "visitor_id", "page_id", "href", "fragment", "section_pos",
+                    F.col("section_pos").isNotNull().alias("resolved")))
+
+
+def nav_link_click_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nav-link clicks resolved to the section of the current markup they scroll to."""
+    elements = page_jobs.current_elements(spark, data_dir)
+    return nav_click_targets(read_table(spark, data_dir, "ui_events"), page_jobs.sections(elements))

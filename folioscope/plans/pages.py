@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folioscope.operators import (Step, explode_elements, first_containing, has_class,
-                                  latest_value, pair_by_position, select_elements)
+                                  latest_value, select_elements)
+from folioscope.operators.lookups import pair_within
 from folioscope.sources import read_table
 from folioscope.sources.store import job_dir
 from folioscope.sources.tables import (append_new, read_stored, table_exists, upsert,
@@ -69,12 +70,16 @@ def current_pages(site_pages: DataFrame) -> DataFrame:
 
 
 def quarantined_fetches(site_pages: DataFrame) -> DataFrame:
-    """Fetches that cannot feed extraction, with the reason."""
-    f = site_pages.dropDuplicates(["fetch_id"])
+    """Fetches that cannot feed extraction, with the reason.
+
+    The reason is decided before copies are dropped, so the HTML never
+    crosses the shuffle.
+    """
     reason = (F.when(F.col("status") != 200, F.lit("status"))
               .when(F.col("html").isNull() | F.col("html").rlike(r"^\s*$"), F.lit("empty")))
-    return (f.select("fetch_id", "page_id", "status", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return (site_pages.select("fetch_id", "page_id", "status", reason.alias("reason"))
+            .where(F.col("reason").isNotNull())
+            .dropDuplicates(["fetch_id"]))
 
 
 def ingest_fetches(spark: SparkSession, site_pages: DataFrame, store: str) -> None:
@@ -199,12 +204,10 @@ def dialog_pairs(elements: DataFrame, trigger: str, dialog: str) -> DataFrame:
               .where(F.col("_t") | F.col("_d") | (F.col("tag") == "h3")))
     after = Window.partitionBy("page_id").orderBy("pos").rowsBetween(1, Window.unboundedFollowing)
     next_h3 = F.first(F.when(F.col("tag") == "h3", F.struct("pos", "text")), ignorenulls=True).over(after)
-    marked = marked.withColumn("_h3", next_h3)
-    triggers = marked.where("_t").select("page_id", "pos")
-    dialogs = marked.where("_d").select(
-        "page_id", "pos",
-        F.when(F.col("_h3.pos") <= F.col("last_pos"), F.col("_h3.text")).alias("title"))
-    pairs = pair_by_position(triggers, dialogs, ["page_id"], ["pos"], ["pos"])
+    marked = (marked.withColumn("_h3", next_h3)
+              .withColumn("title", F.when(F.col("_h3.pos") <= F.col("last_pos"), F.col("_h3.text"))))
+    pairs = pair_within(marked, ["page_id"], ["pos"], F.col("_t"), F.col("_d"), ["pos"],
+                        ["pos", "title"])
     return pairs.select("page_id", "idx", F.col("l.pos").alias("trigger_pos"),
                         F.col("r.pos").alias("dialog_pos"), F.col("r.title").alias("dialog_title"))
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from folioscope.functions.columns import json_int_field
 from folioscope.operators import (Step, active_set, explode_elements, first_containing,
-                                  hour_bucket, latest_value, overlay_saved, pair_by_position,
+                                  hour_bucket, latest_value, overlay_saved,
                                   range_lookup, select_elements, threshold_flags, toggle_state)
+from folioscope.operators.lookups import pair_within
 from folioscope.sources import read_table
 
 # Value bands of regions: band k starts at 50 + 50 * k and is 50 wide; the
@@ -70,10 +71,13 @@ def shared_h1_link_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_turns(conversations: DataFrame) -> DataFrame:
     """Pair the i-th user turn with the i-th assistant turn of each conversation."""
-    conv = conversations.dropDuplicates().where(F.col("turn").isNotNull())
-    users = conv.where(F.col("role") == "user").select("conv_id", "turn", "text")
-    assistants = conv.where(F.col("role") == "assistant").select("conv_id", "turn", "text")
-    pairs = pair_by_position(users, assistants, ["conv_id"], ["turn", "text"], ["turn", "text"])
+    # Copies share their conversation: drop them inside the conversation
+    # partitioning that the numbering window needs anyway (one shuffle).
+    conv = (conversations.where(F.col("turn").isNotNull())
+            .repartition("conv_id").dropDuplicates())
+    role = F.col("role")
+    pairs = pair_within(conv, ["conv_id"], ["turn", "text"], role == "user", role == "assistant",
+                        ["turn", "text"], ["turn", "text"])
     return pairs.select("conv_id", "idx",
                         F.col("l.turn").alias("user_turn"), F.col("l.text").alias("user_text"),
                         F.col("r.turn").alias("assistant_turn"),
@@ -149,7 +153,9 @@ def with_k(events: DataFrame) -> DataFrame:
 
 def active_items(events: DataFrame) -> DataFrame:
     """Items added by clicks since each user's last purchase."""
-    ev = with_k(events.dropDuplicates())
+    # Repeated rows change neither the last purchase nor the set of items,
+    # so no copy removal (and no shuffle for it) is needed.
+    ev = with_k(events)
     return active_set(ev, ["user_id"], ["ts", "event_id"],
                       item=F.col("k") % 4,
                       add=(F.col("event_type") == "click") & F.col("k").isNotNull(),
