@@ -106,3 +106,23 @@ def test_select_chain_of_three(spark):
     got = select_elements(elements, Step(class_token="a"), Step(tag="li"), Step(tag="b"))
     assert [r.text for r in got.collect()] == ["1"]
     assert got.where(F.col("tag") != "b").count() == 0
+
+
+def test_nav_click_targets(spark):
+    from folioscope.plans import events as event_jobs
+    html = '<section id="home"></section><section id="Blog"></section><section id="home"></section>'
+    elements = explode_elements(_pages(spark, [(1, html)]))
+    # Made-up click events for the test.
+    clicks = spark.createDataFrame(
+        [(1, 9, 1, "click", "nav-link", '{"href": "#home"}'),
+         (1, 9, 1, "click", "nav-link", '{"href": "#home"}'),
+         (2, 9, 1, "click", "nav-link", '{"href": "index.html#Blog"}'),
+         (3, 9, 1, "click", "nav-link", '{"href": "#blog"}'),
+         (4, 9, 1, "click", "nav-link", '{"href": "/about"}'),
+         (5, 9, 1, "click", "nav-link", "{bad json"),
+         (6, 9, 1, "click", "theme-btn", None)],
+        "event_id long, visitor_id long, page_id long, kind string, target string, props string")
+    got = {r.event_id: (r.fragment, r.section_pos, r.resolved) for r in
+           event_jobs.nav_click_targets(clicks, page_jobs.sections(elements)).collect()}
+    assert got == {1: ("home", 0, True), 2: ("Blog", 1, True), 3: ("blog", None, False),
+                   4: (None, None, False), 5: (None, None, False)}
