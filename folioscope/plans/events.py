@@ -144,7 +144,7 @@ def scroll_events(events: DataFrame) -> DataFrame:
 
 
 def active_sections(scrolls: DataFrame, layouts: DataFrame,
-                    extra: tuple[str, ...] = ()) -> DataFrame:
+                    extra: tuple[str, ...] = (), drop_copies: bool = True) -> DataFrame:
     """Every scroll event with each section band of its page and width holding its offset.
 
     Redelivered copies are dropped after the lookup, on the lookup's own
@@ -156,6 +156,8 @@ def active_sections(scrolls: DataFrame, layouts: DataFrame,
     matched = range_lookup(pts, section_bands(layouts), "scroll_y", "offset_top", "height",
                            offset=SECTION_OFFSET, keys=["page_id", "viewport_w"],
                            band_cols=["section_pos", "section_id"])
+    if not drop_copies:
+        return matched
     return matched.dropDuplicates(["page_id", "viewport_w", "event_id", "section_pos"])
 
 
@@ -215,7 +217,8 @@ VISITOR_SKETCH_RSD = 0.01
 
 def approx_scroll_visitors(scrolls: DataFrame, layouts: DataFrame) -> DataFrame:
     """Estimated distinct visitors per band from mergeable sketches (no exact distinct)."""
-    matches = (active_sections(scrolls, layouts, extra=("visitor_id",))
+    # Copies of an event carry the same visitor, so the sketch needs no copy removal.
+    matches = (active_sections(scrolls, layouts, extra=("visitor_id",), drop_copies=False)
                .where(F.col("section_pos").isNotNull()))
     key = ["page_id", "viewport_w", "section_pos"]
     est = (matches.groupBy(*key)
@@ -227,7 +230,6 @@ def approx_scroll_visitors(scrolls: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def approx_visitors_per_section(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Copies of an event carry the same visitor, so the sketch needs no copy removal.
     scrolls = read_table(spark, data_dir, "ui_events").where(F.col("kind") == "scroll")
     return approx_scroll_visitors(scrolls, read_table(spark, data_dir, "section_layouts"))
 
