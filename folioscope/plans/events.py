@@ -17,7 +17,7 @@ from folioscope.functions.columns import json_string_field, utc_date
 from folioscope.operators import range_lookup, threshold_flags
 from folioscope.plans import pages as page_jobs
 from folioscope.sources import read_table
-from folioscope.sources.copies import COPY_KEYS
+from folioscope.sources.copies import COPY_KEYS, drop_copies
 from folioscope.sources.store import job_dir
 from folioscope.sources.tables import append_new, read_stored
 
@@ -57,7 +57,7 @@ def failed_rule() -> F.Column:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    return events.dropDuplicates(list(COPY_KEYS["ui_events"]))
+    return drop_copies(events, COPY_KEYS["ui_events"])
 
 
 def clean_events(events: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def viewport_breakpoint_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ scroll bands
 
 def section_bands(layouts: DataFrame) -> DataFrame:
-    return layouts.dropDuplicates(list(COPY_KEYS["section_layouts"]))
+    return drop_copies(layouts, COPY_KEYS["section_layouts"])
 
 
 def scroll_events(events: DataFrame) -> DataFrame:

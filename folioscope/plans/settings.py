@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from folioscope.functions.columns import json_string_field, utc_date
 from folioscope.operators import latest_value, overlay_saved
 from folioscope.sources import read_table
-from folioscope.sources.copies import COPY_KEYS
+from folioscope.sources.copies import COPY_KEYS, drop_copies
 from folioscope.sources.store import job_dir
 from folioscope.sources.tables import append_new, read_stored, upsert
 
@@ -46,7 +46,7 @@ SETTINGS_KEYS = ["visitor_id", "site_id"]
 # ------------------------------------------------------------- write log
 
 def clean_writes(writes: DataFrame) -> DataFrame:
-    return (writes.dropDuplicates(list(COPY_KEYS["storage_writes"]))
+    return (drop_copies(writes, COPY_KEYS["storage_writes"])
             .withColumn("write_date", utc_date("written_at")))
 
 
@@ -142,7 +142,7 @@ def restore_saved_theme(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_themes(events: DataFrame) -> DataFrame:
     """For every page load, the theme and icon restored from the values it reports."""
     loads = (events.where(F.col("kind") == "load")
-             .dropDuplicates(list(COPY_KEYS["ui_events"]))
+             .transform(lambda df: drop_copies(df, COPY_KEYS["ui_events"]))
              .select("event_id", "visitor_id", "site_id", "page_id",
                      json_string_field("props", "saved_theme").alias("saved_theme"),
                      json_string_field("props", "saved_icon").alias("saved_icon")))

@@ -1,4 +1,4 @@
-"""Batch and stream readers for the raw Parquet tables.
+"""Batch readers for the raw Parquet tables (stream readers live in ``folioscope.streaming``).
 
 Every table lives at ``<data_dir>/<name>.parquet`` (a file or a folder of
 files). Readers always pass the declared schema, so Spark never samples
@@ -20,17 +20,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema."""
     return spark.read.schema(BY_NAME[name]).parquet(table_path(data_dir, name))
-
-
-def stream_table(spark: SparkSession, source: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read arriving Parquet files of table ``name`` at ``source`` as a stream.
-
-    ``source`` is a folder that receives new files (or a single file). The
-    schema is declared, as the file source requires, and files are taken in
-    arrival (modification time) order.
-    """
-    reader = spark.readStream.schema(BY_NAME[name]).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
