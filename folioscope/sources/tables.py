@@ -73,6 +73,12 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[st
     key = list(key)
     if table_exists(spark, path):
         stored = spark.read.schema(rows.schema).parquet(path).select(*partition_by, *key)
+        if partition_by:
+            # One row per partition value of the batch (days or buckets: a
+            # bounded set); the semi-join lets Spark prune the stored
+            # partitions to those values before the anti-join.
+            present = F.broadcast(rows.select(*partition_by).distinct())
+            stored = stored.join(present, list(partition_by), "left_semi")
         rows = rows.join(stored, [*partition_by, *key], "left_anti")
     if partition_by:
         # Rebalance: one writer per small partition value, big ones split by AQE.

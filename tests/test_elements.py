@@ -1,4 +1,7 @@
-"""Element table and selections on small hand-written pages."""
+"""Element table and selections on small hand-written pages.
+
+All pages and events here are made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 

@@ -1,4 +1,7 @@
-"""The per-page tokenizer: nesting rules, raw text, entities and attributes."""
+"""The per-page tokenizer: nesting rules, raw text, entities and attributes.
+
+All markup here, broken markup included, is made up for the tests.
+"""
 
 from folioscope.functions.html import page_elements
 
