@@ -234,6 +234,39 @@ def approx_visitors_per_section(spark: SparkSession, data_dir: str) -> DataFrame
     return approx_scroll_visitors(scrolls, read_table(spark, data_dir, "section_layouts"))
 
 
+# ----------------------------------------------------------- scroll depth
+
+def scroll_depth(scrolls: DataFrame, layouts: DataFrame) -> DataFrame:
+    """How far each session read each page: the deepest section band its scrolls reached.
+
+    One row per (visitor, session, page, viewport width) with at least one
+    scroll event of known width: the number of distinct scroll events, the
+    highest ``section_pos`` any of them fell in (null when none fell in a
+    band), the number of measured sections of the page at that width, and
+    whether the deepest band reached is the page's last measured section.
+    """
+    key = ["visitor_id", "session_id", "page_id", "viewport_w"]
+    matches = active_sections(scrolls.where(F.col("viewport_w").isNotNull()), layouts,
+                              extra=("visitor_id", "session_id"))
+    per_session = (matches.groupBy(*key)
+                   .agg(F.count_distinct("event_id").alias("n_scrolls"),
+                        F.max("section_pos").alias("deepest_section_pos")))
+    layout = (section_bands(layouts).groupBy("page_id", "viewport_w")
+              .agg(F.count(F.lit(1)).alias("n_sections"),
+                   F.max("section_pos").alias("_last_pos")))
+    return (per_session.join(layout, ["page_id", "viewport_w"], "left")
+            .select(*key, F.col("n_scrolls").cast("long"), "deepest_section_pos",
+                    F.coalesce("n_sections", F.lit(0)).cast("long").alias("n_sections"),
+                    F.coalesce(F.col("deepest_section_pos") == F.col("_last_pos"),
+                               F.lit(False)).alias("reached_end")))
+
+
+def session_scroll_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest section band reached per visitor session and page."""
+    return scroll_depth(scroll_events(read_table(spark, data_dir, "ui_events")),
+                        read_table(spark, data_dir, "section_layouts"))
+
+
 # ------------------------------------------------------------ dialog opens
 
 def dialog_opens(events: DataFrame, pairs: DataFrame, target: str) -> DataFrame:
@@ -375,3 +408,23 @@ def nav_link_click_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nav-link clicks resolved to the section of the current markup they scroll to."""
     elements = page_jobs.current_elements(spark, data_dir)
     return nav_click_targets(read_table(spark, data_dir, "ui_events"), page_jobs.sections(elements))
+
+SCROLL_DEPTH_SQL = f"""
+WITH e AS (SELECT * FROM {_DISTINCT_EVENTS} WHERE kind = 'scroll' AND viewport_w IS NOT NULL),
+b AS (SELECT DISTINCT ON (page_id, viewport_w, section_pos) * FROM section_layouts),
+m AS (
+  SELECT e.visitor_id, e.session_id, e.page_id, e.viewport_w, e.event_id, b.section_pos
+  FROM e LEFT JOIN b
+    ON b.page_id = e.page_id AND b.viewport_w = e.viewport_w AND b.height > 0
+   AND b.offset_top - 50 < e.scroll_y AND e.scroll_y <= b.offset_top - 50 + b.height),
+s AS (
+  SELECT visitor_id, session_id, page_id, viewport_w, count(DISTINCT event_id) AS n_scrolls,
+         max(section_pos) AS deepest_section_pos
+  FROM m GROUP BY ALL),
+l AS (SELECT page_id, viewport_w, count(*) AS n_sections, max(section_pos) AS last_pos
+      FROM b GROUP BY ALL)
+SELECT s.visitor_id, s.session_id, s.page_id, s.viewport_w, s.n_scrolls, s.deepest_section_pos,
+       coalesce(l.n_sections, 0) AS n_sections,
+       coalesce(s.deepest_section_pos = l.last_pos, false) AS reached_end
+FROM s LEFT JOIN l USING (page_id, viewport_w)
+"""

@@ -19,6 +19,7 @@ CASES = [
     (events.viewport_breakpoint_flags, events.BREAKPOINT_FLAGS_SQL),
     (events.scroll_active_section, events.ACTIVE_SECTIONS_SQL),
     (events.section_scroll_counts, events.SCROLL_COUNTS_SQL),
+    (events.session_scroll_depth, events.SCROLL_DEPTH_SQL),
     (settings.ingest_storage_writes, settings.CLEAN_WRITES_SQL),
     (settings.latest_storage_values, settings.LATEST_VALUES_SQL),
     (settings.merge_saved_settings, settings.SAVED_SETTINGS_SQL),
