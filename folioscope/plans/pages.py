@@ -272,8 +272,11 @@ def layout_mismatches(layouts: DataFrame, current: DataFrame, elements: DataFram
 
 def layout_markup_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_dir(spark, "layout_markup_mismatch")
-    ingest_fetches(spark, read_table(spark, data_dir, "site_pages"), store)
-    current = read_current(spark, store)
+    # The current pages feed both the element table and the page filter:
+    # write them once instead of picking them twice from the crawl log.
+    current_pages(read_table(spark, data_dir, "site_pages")).select(
+        "page_id", "html").write.parquet(f"{store}/current")
+    current = read_stored(spark, f"{store}/current", "page_id long, html string")
     elements = write_elements(spark, current, f"{store}/elements")
     return layout_mismatches(read_table(spark, data_dir, "section_layouts"), current, elements)
 
