@@ -88,48 +88,55 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[st
 
 
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
-           combine: Callable[[DataFrame], DataFrame], n_buckets: int = 64) -> None:
+           combine: Callable[[DataFrame], DataFrame], n_buckets: int = 64,
+           partition: str | None = None) -> None:
     """Merge ``updates`` into the keyed table at ``path``.
 
     ``combine`` turns a frame holding stored and new rows into one row per
     key (for example the latest by an order, or a per-column maximum); it must
     be commutative and idempotent so that runs can come in any order and be
-    repeated. Only the key buckets that ``updates`` touch are rewritten.
+    repeated. The table is partitioned by hash buckets of the key, or by the
+    column ``partition`` of ``updates`` when given (a value that never changes
+    for a key, such as an event's day); only the partitions that ``updates``
+    touch are rewritten.
     """
     keys = list(keys)
-    cols = updates.columns
-    upd = updates.withColumn(BUCKET, key_bucket(keys, n_buckets))
+    part = partition or BUCKET
+    cols = [c for c in updates.columns if c != part]
+    upd = updates if partition else updates.withColumn(BUCKET, key_bucket(keys, n_buckets))
+    upd = upd.select(*cols, part)
     if not table_exists(spark, path):
-        _write_buckets(combine(upd.select(*cols, BUCKET)).select(*cols, BUCKET), path)
+        _write_partitions(combine(upd).select(*cols, part), path, part)
         return
-    stored = spark.read.schema(upd.select(*cols, BUCKET).schema).parquet(path)
-    # At most n_buckets rows: a bounded broadcast that prunes stored buckets.
-    touched = F.broadcast(upd.select(BUCKET).distinct())
-    old = stored.join(touched, BUCKET, "left_semi").select(*cols, BUCKET)
-    replace_buckets(spark, combine(old.unionByName(upd.select(*cols, BUCKET))).select(*cols, BUCKET),
-                    path)
+    stored = spark.read.schema(upd.schema).parquet(path)
+    # One row per touched partition (buckets or days: a bounded set); the
+    # semi-join prunes the stored partitions to those.
+    touched = F.broadcast(upd.select(part).distinct())
+    old = stored.join(touched, part, "left_semi").select(*cols, part)
+    replace_partitions(spark, combine(old.unionByName(upd)).select(*cols, part), path, part)
 
 
-def replace_buckets(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Replace the buckets of the table at ``path`` that ``rows`` holds with ``rows``.
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str,
+                       partition: str = BUCKET) -> None:
+    """Replace the partitions of the table at ``path`` that ``rows`` holds with ``rows``.
 
     The rows are staged first (they may be read from ``path`` itself), then
-    written with dynamic partition overwrite, which leaves other buckets as
-    they are. The staging folder is made and removed by this call.
+    written with dynamic partition overwrite, which leaves other partitions
+    as they are. The staging folder is made and removed by this call.
     """
     if not table_exists(spark, path):
-        _write_buckets(rows, path)
+        _write_partitions(rows, path, partition)
         return
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    _write_buckets(rows, staging)
+    _write_partitions(rows, staging, partition)
     if _has_partitions(spark, staging):
         (spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
     _remove_own(spark, staging)
 
 
-def _write_buckets(rows: DataFrame, path: str) -> None:
-    rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+def _write_partitions(rows: DataFrame, path: str, partition: str) -> None:
+    rows.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
 
 
 def _has_partitions(spark: SparkSession, path: str) -> bool:
@@ -138,9 +145,10 @@ def _has_partitions(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
-                  order: Sequence[str], n_buckets: int = 64) -> None:
+                  order: Sequence[str], n_buckets: int = 64, partition: str | None = None) -> None:
     """Merge ``updates`` into the table at ``path``: per key the greatest ``order`` wins."""
     keys = list(keys)
-    values = [c for c in [*updates.columns, BUCKET] if c not in keys]
+    values = [c for c in [*updates.columns, partition or BUCKET] if c not in keys]
+    values = list(dict.fromkeys(values))
     upsert(spark, updates, path, keys,
-           lambda df: latest_value(df, keys, order, values), n_buckets)
+           lambda df: latest_value(df, keys, order, values), n_buckets, partition)

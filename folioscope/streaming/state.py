@@ -9,7 +9,8 @@ late older write never wins and a replayed batch changes nothing.
 The per-event theme state needs history: a late flip changes the state of
 every later event of its visitor and site. Events are kept in a table
 bucketed by visitor and site beside the checkpoint; each micro-batch
-recomputes the states of the keys it touched and upserts those rows.
+recomputes the states from the earliest new event of each key it touched
+and upserts those rows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioscope.functions.columns import utc_date
+from folioscope.operators import hour_bucket, toggle_state
 from folioscope.plans import settings as settings_jobs
 from folioscope.plans import visits as visit_jobs
 from folioscope.sources.store import job_dir
@@ -53,7 +56,7 @@ MARKS_SCHEMA = ("visitor_id long, page_id long, item int, "
 THEME_EVENTS_SCHEMA = ("event_id long, visitor_id long, site_id long, client_ts timestamp, "
                        "kind string, target string, props string, _bucket int")
 THEME_SINK_SCHEMA = ("event_id long, visitor_id long, site_id long, client_ts timestamp, "
-                     "dark boolean, _ver long, _bucket int")
+                     "dark boolean, _ver long, event_date date")
 
 
 def _latest_struct(order: list[str], values: list[str]) -> F.Column:
@@ -186,21 +189,39 @@ THEME_COLUMNS = ["event_id", "visitor_id", "site_id", "client_ts", "kind", "targ
 def run_theme_toggle_state(spark: SparkSession, source_dir: str, store: str,
                            glob: str | None = None,
                            max_files_per_trigger: int | None = None) -> None:
-    """Per-event dark-theme state, revised when late flips arrive."""
+    """Per-event dark-theme state, revised when late flips arrive.
+
+    Each micro-batch adds its events to the history table (bucketed by
+    visitor and site, copies dropped by ``event_id``). For every visitor and
+    site it touches, only the events from its earliest new event onwards can
+    change: their states are recomputed from the flips before that point and
+    upserted into the sink, which is partitioned by client day, so a batch
+    rewrites only the days its revised events fall in.
+    """
     events_path, sink_path = f"{store}/_events", f"{store}/sink"
+    at = F.struct("client_ts", "event_id")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
         batch = (df.dropDuplicates(["event_id"]).select(*THEME_COLUMNS)
                  .withColumn(BUCKET, key_bucket(THEME_KEY, 64)))
         append_new(s, batch, events_path, ["event_id"], partition_by=[BUCKET])
-        touched_keys = batch.select(BUCKET, *THEME_KEY).distinct()
+        starts = batch.groupBy(BUCKET, *THEME_KEY).agg(F.min(at).alias("_from"))
         history = (s.read.schema(THEME_EVENTS_SCHEMA).parquet(events_path)
                    .join(F.broadcast(batch.select(BUCKET).distinct()), BUCKET, "left_semi")
-                   .join(touched_keys, [BUCKET, *THEME_KEY], "left_semi"))
-        states = (visit_jobs.theme_states(history, restore=False)
-                  .withColumn("_ver", F.lit(batch_id).cast("long")))
-        upsert_latest(s, states, sink_path, ["event_id"], ["_ver"])
+                   .join(starts, [BUCKET, *THEME_KEY]))
+        flips_before = (history.where(at < F.col("_from"))
+                        .groupBy(*THEME_KEY).agg(F.count_if(visit_jobs.theme_flip()).alias("_n")))
+        revised = (history.where(at >= F.col("_from"))
+                   .join(flips_before, THEME_KEY, "left")
+                   .withColumn("_start", F.coalesce(F.col("_n"), F.lit(0)) % 2 == 1))
+        states = toggle_state(revised, THEME_KEY, visit_jobs.ORDER, visit_jobs.theme_flip(),
+                              hour_bucket("client_ts"), initial=F.col("_start"), name="dark",
+                              distinct_on=["event_id"])
+        rows = states.select("event_id", *THEME_KEY, "client_ts", "dark",
+                             F.lit(batch_id).cast("long").alias("_ver"),
+                             utc_date("client_ts").alias("event_date"))
+        upsert_latest(s, rows, sink_path, ["event_id"], ["_ver"], partition="event_date")
 
     stream = file_stream(spark, source_dir, "ui_events", glob, max_files_per_trigger)
     run(stream, _persist(on_batch), f"{store}/_checkpoint")
