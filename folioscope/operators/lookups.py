@@ -104,7 +104,8 @@ def first_containing(needles: DataFrame, targets: DataFrame, keys: Sequence[str]
     both sides usable; ``null_safe=True`` makes null keys meet each other.
     """
     keys = list(keys)
-    n = needles.select(*keys, needle).dropDuplicates()
+    # Distinct needles, made inside the key partitioning the join needs next.
+    n = needles.select(*keys, needle).repartition(*keys).dropDuplicates()
     # Rename the target side so that both sides may come from one frame.
     tk = {k: f"_t_{k}" for k in keys}
     t = targets.select(*[F.col(k).alias(tk[k]) for k in keys],

@@ -16,7 +16,10 @@ from folioscope.operators import (Step, active_set, explode_elements, first_cont
                                   hour_bucket, latest_value, overlay_saved,
                                   range_lookup, select_elements, threshold_flags, toggle_state)
 from folioscope.operators.lookups import pair_within
+from folioscope.plans.pages import ELEMENTS_SCHEMA
 from folioscope.sources import read_table
+from folioscope.sources.store import job_dir
+from folioscope.sources.tables import read_stored
 
 # Value bands of regions: band k starts at 50 + 50 * k and is 50 wide; the
 # lookup shifts bands down by the same 50-unit offset the page applies to
@@ -63,8 +66,14 @@ def h1_link_lookup(elements: DataFrame) -> DataFrame:
 
 
 def shared_h1_link_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First navigation link containing each word of a shared page's h1 headings."""
-    return h1_link_lookup(corpus_elements(spark, data_dir))
+    """First navigation link containing each word of a shared page's h1 headings.
+
+    Both sides of the lookup come from one element table, written once so the
+    pages are tokenized once.
+    """
+    path = f"{job_dir(spark, 'shared_h1_link_lookup')}/elements"
+    corpus_elements(spark, data_dir).write.parquet(path)
+    return h1_link_lookup(read_stored(spark, path, ELEMENTS_SCHEMA))
 
 
 # -------------------------------------------------------------- conversations
