@@ -15,18 +15,16 @@ every candidate with every possible ancestor.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-import sys
-
-from pyspark import cloudpickle
-
 from folioscope.functions import html as _html
 from folioscope.functions.html import page_elements
 
@@ -85,7 +83,8 @@ def explode_elements(pages: DataFrame, id_col: str = "page_id", html_col: str =
     id_cols = [id_col, *carry]
     src = pages.select(*id_cols, html_col)
     schema = T.StructType([src.schema[c] for c in id_cols] + ELEMENT_FIELDS)
-    # Arrow batches of whole pages: keep them small, pages can be large.
+    # Pages reach Python in Arrow batches of spark.sql.execution.arrow.
+    # maxRecordsPerBatch rows; lower it when pages are large.
     return src.mapInArrow(_tokenize_batches(id_cols, html_col), schema)
 
 
@@ -124,24 +123,6 @@ class Step:
         return cond
 
 
-def inside(elements: DataFrame, ancestor: Column, candidate: Column,
-           keys: Sequence[str] = ("page_id",), name: str = "_inside") -> DataFrame:
-    """Add boolean ``name``: the row matches ``candidate`` and descends from a row matching ``ancestor``.
-
-    Only rows matching either condition are kept. One window pass per page.
-    """
-    marked = (elements
-              .withColumn("_anc", ancestor)
-              .withColumn("_cand", candidate)
-              .where(F.col("_anc") | F.col("_cand")))
-    before = (Window.partitionBy(*keys).orderBy("pos")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    reach = F.max(F.when(F.col("_anc"), F.col("last_pos"))).over(before)
-    return (marked
-            .withColumn(name, F.col("_cand") & F.coalesce(reach >= F.col("pos"), F.lit(False)))
-            .drop("_anc", "_cand"))
-
-
 def select_elements(elements: DataFrame, *steps: Step, first: bool = False,
                     keys: Sequence[str] = ("page_id",)) -> DataFrame:
     """Elements matching a chain of steps (descendant combinator between steps).

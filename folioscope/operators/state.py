@@ -58,9 +58,8 @@ def toggle_state(events: DataFrame, keys: Sequence[str], order: Sequence[str], f
 
     ``bucket`` must be a non-decreasing function of the order (for example
     the hour of the leading timestamp); a null bucket sorts first, as null
-    order values do. ``distinct_on`` names copy columns
-    (such as an event id) whose repeats count once; copies are dropped inside
-    the scan's own partitioning, without a shuffle of their own.
+    order values do. ``distinct_on`` names copy columns (such as an event
+    id) whose repeats count once; copies are combined map-side first.
 
     Output: the keys, the order and copy columns, and ``name``. ``flip``,
     ``reset`` and ``bucket`` may use any input column.
@@ -81,9 +80,11 @@ def toggle_state(events: DataFrame, keys: Sequence[str], order: Sequence[str], f
         *([] if literal_init else [initial.alias("_i")]),
         F.struct(bucket.isNotNull().alias("has"), bucket.alias("at")).alias("_b"))
     part = [*kcols, "_b"]
-    df = df.repartition(*part)
     if distinct_on:
+        # Copies are combined map-side before any shuffle, so even a group of
+        # copies holding a large share of the rows reaches one task as a few rows.
         df = df.dropDuplicates([*part, *distinct_on])
+    df = df.repartition(*part)
     order_cols = [F.col(c) for c in order]
     wb = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     reset_row = F.col("_r").isNotNull()

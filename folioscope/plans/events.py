@@ -139,26 +139,22 @@ def section_bands(layouts: DataFrame) -> DataFrame:
 
 
 def scroll_events(events: DataFrame) -> DataFrame:
-    """Scroll events; copies are removed by the band lookup that follows."""
-    return events.where(F.col("kind") == "scroll")
+    """Scroll events, one per event_id."""
+    return distinct_events(events.where(F.col("kind") == "scroll"))
 
 
 def active_sections(scrolls: DataFrame, layouts: DataFrame,
-                    extra: tuple[str, ...] = (), drop_copies: bool = True) -> DataFrame:
+                    extra: tuple[str, ...] = ()) -> DataFrame:
     """Every scroll event with each section band of its page and width holding its offset.
 
-    Redelivered copies are dropped after the lookup, on the lookup's own
-    ``(page_id, viewport_w)`` partitioning (copies share page and width), so
-    the event log is shuffled once rather than once for copies and once for
-    the join.
+    Callers pass one row per event (``scroll_events``): copies are combined
+    map-side by that aggregate before the lookup, so a redelivered event with
+    very many copies never lands whole in one join task.
     """
     pts = scrolls.select("event_id", "page_id", "viewport_w", "scroll_y", *extra)
-    matched = range_lookup(pts, section_bands(layouts), "scroll_y", "offset_top", "height",
-                           offset=SECTION_OFFSET, keys=["page_id", "viewport_w"],
-                           band_cols=["section_pos", "section_id"])
-    if not drop_copies:
-        return matched
-    return matched.dropDuplicates(["page_id", "viewport_w", "event_id", "section_pos"])
+    return range_lookup(pts, section_bands(layouts), "scroll_y", "offset_top", "height",
+                        offset=SECTION_OFFSET, keys=["page_id", "viewport_w"],
+                        band_cols=["section_pos", "section_id"])
 
 
 def scroll_active_section(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +214,7 @@ VISITOR_SKETCH_RSD = 0.01
 def approx_scroll_visitors(scrolls: DataFrame, layouts: DataFrame) -> DataFrame:
     """Estimated distinct visitors per band from mergeable sketches (no exact distinct)."""
     # Copies of an event carry the same visitor, so the sketch needs no copy removal.
-    matches = (active_sections(scrolls, layouts, extra=("visitor_id",), drop_copies=False)
+    matches = (active_sections(scrolls, layouts, extra=("visitor_id",))
                .where(F.col("section_pos").isNotNull()))
     key = ["page_id", "viewport_w", "section_pos"]
     est = (matches.groupBy(*key)
