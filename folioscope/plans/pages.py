@@ -46,40 +46,54 @@ THEME_BUTTON = "theme-btn"
 
 # ------------------------------------------------------------ crawl log
 
-def usable_fetch() -> F.Column:
-    """A fetch feeds extraction when it succeeded and holds non-blank HTML."""
-    return ((F.col("status") == 200) & F.col("html").isNotNull()
-            & ~F.col("html").rlike(r"^\s*$"))
+def fetch_meta(site_pages: DataFrame) -> DataFrame:
+    """One row per fetch_id without its HTML: status, time, usability and quarantine reason.
+
+    Usability is decided on the scan side, so only a flag crosses the
+    shuffle, and copies are combined map-side before it.
+    """
+    blank = F.col("html").isNull() | F.col("html").rlike(r"^\s*$")
+    reason = F.when(F.col("status") != 200, F.lit("status")).when(blank, F.lit("empty"))
+    return (site_pages.select("fetch_id", "page_id", "site_id", "url", "status", "fetched_at",
+                              reason.alias("reason"))
+            .dropDuplicates(["fetch_id"]))
 
 
-def distinct_fetches(site_pages: DataFrame) -> DataFrame:
-    """One row per fetch_id. Copies share the page, so the copy removal runs
-    inside the page partitioning that the current-page pick needs next."""
-    return site_pages.repartition("page_id").dropDuplicates(["page_id", "fetch_id"])
+def with_html(site_pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Attach the HTML of the chosen ``(page_id, fetch_id)`` rows, one row per fetch.
+
+    Only the chosen fetches' HTML moves; their copies are combined map-side.
+    """
+    html = (site_pages.select("page_id", "fetch_id", "html")
+            .join(chosen.select("page_id", "fetch_id"), ["page_id", "fetch_id"], "left_semi")
+            .dropDuplicates(["fetch_id"]))
+    return chosen.join(html, ["page_id", "fetch_id"])
 
 
 def current_pages(site_pages: DataFrame) -> DataFrame:
-    """Each page's latest usable fetch (by fetched_at, then fetch_id) and its fetch count."""
-    fetches = distinct_fetches(site_pages)
-    best = F.max(F.when(usable_fetch(), F.struct("fetched_at", "fetch_id", "site_id", "url", "html")))
-    return (fetches.groupBy("page_id")
-            .agg(best.alias("_w"), F.count(F.lit(1)).alias("n_fetches"))
-            .where(F.col("_w").isNotNull())
-            .select("page_id", "_w.site_id", "_w.url", "_w.fetch_id", "_w.fetched_at", "_w.html",
-                    F.col("n_fetches").cast("long").alias("n_fetches")))
+    """Each page's latest usable fetch (by fetched_at, then fetch_id) and its fetch count.
+
+    The pick runs on fetch metadata (aggregates with map-side combining); the
+    HTML is then fetched for the winners only.
+    """
+    meta = fetch_meta(site_pages)
+    best = F.max(F.when(F.col("reason").isNull(),
+                        F.struct("fetched_at", "fetch_id", "site_id", "url")))
+    winners = (meta.groupBy("page_id")
+               .agg(best.alias("_w"), F.count(F.lit(1)).alias("n_fetches"))
+               .where(F.col("_w").isNotNull())
+               .select("page_id", "_w.site_id", "_w.url", "_w.fetch_id", "_w.fetched_at",
+                       F.col("n_fetches").cast("long").alias("n_fetches")))
+    return with_html(site_pages, winners).select(*CURRENT_COLUMNS)
 
 
 def quarantined_fetches(site_pages: DataFrame) -> DataFrame:
-    """Fetches that cannot feed extraction, with the reason.
+    """Fetches that cannot feed extraction, with the reason."""
+    return quarantined(fetch_meta(site_pages))
 
-    The reason is decided before copies are dropped, so the HTML never
-    crosses the shuffle.
-    """
-    reason = (F.when(F.col("status") != 200, F.lit("status"))
-              .when(F.col("html").isNull() | F.col("html").rlike(r"^\s*$"), F.lit("empty")))
-    return (site_pages.select("fetch_id", "page_id", "status", reason.alias("reason"))
-            .where(F.col("reason").isNotNull())
-            .dropDuplicates(["fetch_id"]))
+
+def quarantined(meta: DataFrame) -> DataFrame:
+    return meta.where(F.col("reason").isNotNull()).select("fetch_id", "page_id", "status", "reason")
 
 
 def ingest_fetches(spark: SparkSession, site_pages: DataFrame, store: str) -> None:
@@ -90,16 +104,19 @@ def ingest_fetches(spark: SparkSession, site_pages: DataFrame, store: str) -> No
     * ``current``: one row per page, its latest usable fetch; a newer usable
       fetch replaces the row, older or repeated fetches leave it as it is.
     """
-    batch = distinct_fetches(site_pages).persist()
+    meta = fetch_meta(site_pages).persist()
     try:
-        meta = batch.select("fetch_id", "page_id", "status", "fetched_at")
-        append_new(spark, meta, f"{store}/fetches", ["fetch_id"])
-        append_new(spark, quarantined_fetches(batch), f"{store}/quarantine", ["fetch_id"])
-        winners = latest_value(batch.where(usable_fetch()), ["page_id"], ["fetched_at", "fetch_id"],
-                               ["site_id", "url", "fetch_id", "fetched_at", "html"])
-        upsert_latest(spark, winners, f"{store}/current", ["page_id"], ["fetched_at", "fetch_id"])
+        append_new(spark, meta.select("fetch_id", "page_id", "status", "fetched_at"),
+                   f"{store}/fetches", ["fetch_id"])
+        append_new(spark, quarantined(meta), f"{store}/quarantine", ["fetch_id"])
+        winners = latest_value(meta.where(F.col("reason").isNull()), ["page_id"],
+                               ["fetched_at", "fetch_id"], ["site_id", "url", "fetch_id",
+                                                            "fetched_at"])
+        upsert_latest(spark, with_html(site_pages, winners).select(
+            "page_id", "site_id", "url", "fetch_id", "fetched_at", "html"),
+            f"{store}/current", ["page_id"], ["fetched_at", "fetch_id"])
     finally:
-        batch.unpersist()
+        meta.unpersist()
 
 
 def read_current(spark: SparkSession, store: str) -> DataFrame:

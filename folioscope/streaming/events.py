@@ -20,7 +20,7 @@ from folioscope.sources import read_table
 from folioscope.sources.store import job_dir
 from folioscope.sources.tables import (BUCKET, append_new, key_bucket, read_stored,
                                        table_exists, upsert)
-from folioscope.streaming.runner import file_stream, run
+from folioscope.streaming.runner import cached, file_stream, run
 
 BAND_KEY = ["page_id", "viewport_w", "section_pos"]
 
@@ -41,23 +41,13 @@ COUNTS_SCHEMA = ("page_id long, viewport_w int, section_pos int, section_id stri
                  "n_events long, n_visitors long, _bucket int")
 
 
-def _persisted(on_batch):
-    def wrapped(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            on_batch(df, batch_id)
-        finally:
-            df.unpersist()
-    return wrapped
-
-
 # ------------------------------------------------------------ clean log
 
 def run_event_ingest(spark: SparkSession, source_dir: str, store: str, glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> None:
     """Validate and de-duplicate arriving event files into the clean log and quarantine."""
     stream = file_stream(spark, source_dir, "ui_events", glob, max_files_per_trigger)
-    run(stream, _persisted(lambda df, _: event_jobs.ingest_events(df.sparkSession, df, store)),
+    run(stream, cached(lambda df, _: event_jobs.ingest_events(df.sparkSession, df, store)),
         f"{store}/_checkpoint")
 
 
@@ -79,7 +69,7 @@ def _append_per_event(spark: SparkSession, source_dir: str, store: str, glob: st
         append_new(df.sparkSession, out, f"{store}/sink", ["event_id"], partition_by=["event_date"])
 
     stream = file_stream(spark, source_dir, "ui_events", glob, max_files)
-    run(stream, _persisted(on_batch), f"{store}/_checkpoint")
+    run(stream, cached(on_batch), f"{store}/_checkpoint")
 
 
 def run_header_flags(spark: SparkSession, source_dir: str, store: str, glob: str | None = None,
@@ -196,7 +186,7 @@ def run_scroll_counts(spark: SparkSession, source_dir: str, store: str, layouts:
 
     try:
         stream = file_stream(spark, source_dir, "ui_events", glob, max_files_per_trigger)
-        run(stream, _persisted(on_batch), f"{store}/_checkpoint")
+        run(stream, cached(on_batch), f"{store}/_checkpoint")
     finally:
         bands.unpersist()
 

@@ -39,3 +39,18 @@ def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoin
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def cached(on_batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Cache a raw micro-batch that the handler reads more than once.
+
+    Aggregated (stateful) micro-batches are written by one action each and
+    are not cached.
+    """
+    def wrapped(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            on_batch(df, batch_id)
+        finally:
+            df.unpersist()
+    return wrapped

@@ -25,22 +25,7 @@ from folioscope.plans import visits as visit_jobs
 from folioscope.sources.store import job_dir
 from folioscope.sources.tables import (BUCKET, append_new, key_bucket, read_stored, upsert,
                                        upsert_latest)
-from folioscope.streaming.runner import file_stream, run
-
-def _persist(on_batch):
-    """Cache a raw micro-batch that the handler reads more than once.
-
-    Aggregated (stateful) micro-batches are written by one action each and
-    are not cached.
-    """
-    def wrapped(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            on_batch(df, batch_id)
-        finally:
-            df.unpersist()
-    return wrapped
-
+from folioscope.streaming.runner import cached, file_stream, run
 
 # ---------------------------------------------------------- latest values
 
@@ -224,7 +209,7 @@ def run_theme_toggle_state(spark: SparkSession, source_dir: str, store: str,
         upsert_latest(s, rows, sink_path, ["event_id"], ["_ver"], partition="event_date")
 
     stream = file_stream(spark, source_dir, "ui_events", glob, max_files_per_trigger)
-    run(stream, _persist(on_batch), f"{store}/_checkpoint")
+    run(stream, cached(on_batch), f"{store}/_checkpoint")
 
 
 def read_theme_toggle_state(spark: SparkSession, store: str) -> DataFrame:
