@@ -24,7 +24,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
 
 def pair_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], left: Column,
                 right: Column, left_cols: Sequence[str], right_cols: Sequence[str],
-                idx: str = "idx") -> DataFrame:
+                idx: str = "idx", bucket: Column | None = None) -> DataFrame:
     """Pair the i-th left row with the i-th right row of each key group, both sides in one frame.
 
     ``left`` and ``right`` mark the rows of each side (a row may be on both);
@@ -37,20 +37,61 @@ def pair_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], left
     side it belongs to, and an aggregate on ``(keys, idx)`` gathers the pairs.
     The aggregate and the entry step run on the window's key partitioning, so
     the rows are shuffled once.
+
+    With ``bucket`` (a non-decreasing function of the order, such as a range
+    of turn numbers) a key is numbered in pieces: per-bucket side counts come
+    from a map-side combined aggregate, a small window over them gives each
+    bucket's starting numbers, and the rows are numbered within
+    ``(key, bucket)``. A key holding a large share of all rows is then spread
+    over its buckets, at the price of a second shuffle for the pair gathering.
+    Keys must not be null.
     """
     keys = list(keys)
-    w = (Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     is_l = F.coalesce(left, F.lit(False))
     is_r = F.coalesce(right, F.lit(False))
-    lstruct = F.struct(*[F.col(c) for c in left_cols])
-    rstruct = F.struct(*[F.col(c) for c in right_cols])
-    entry = lambda i, l, r: F.struct(i.cast("int").alias("i"), l.alias("l"), r.alias("r"))
+    if bucket is not None:
+        return _pair_by_buckets(rows, keys, order, is_l, is_r, left_cols, right_cols, idx, bucket)
+    w = (Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     numbered = (rows.withColumn("_nl", F.count_if(is_l).over(w))
                 .withColumn("_nr", F.count_if(is_r).over(w)))
+    return _gather_pairs(numbered, keys, is_l, is_r, left_cols, right_cols, idx)
+
+
+def _pair_by_buckets(rows: DataFrame, keys: list[str], order: Sequence[str], is_l: Column,
+                     is_r: Column, left_cols: Sequence[str], right_cols: Sequence[str],
+                     idx: str, bucket: Column) -> DataFrame:
+    df = rows.withColumn("_b", F.struct(bucket.isNotNull().alias("has"), bucket.alias("at")))
+    totals = (df.groupBy(*keys, "_b")
+              .agg(F.count_if(is_l).alias("_tl"), F.count_if(is_r).alias("_tr")))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*keys, "_b",
+                           F.coalesce(F.sum("_tl").over(before), F.lit(0)).alias("_sl"),
+                           F.coalesce(F.sum("_tr").over(before), F.lit(0)).alias("_sr"))
+    wb = (Window.partitionBy(*keys, "_b").orderBy(*[F.col(c) for c in order])
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = (df.repartition(*keys, "_b")
+                .withColumn("_nl", F.count_if(is_l).over(wb))
+                .withColumn("_nr", F.count_if(is_r).over(wb))
+                .join(starts, [*keys, "_b"])
+                .withColumn("_nl", F.col("_nl") + F.col("_sl"))
+                .withColumn("_nr", F.col("_nr") + F.col("_sr")))
+    return _gather_pairs(numbered, keys, is_l, is_r, left_cols, right_cols, idx)
+
+
+def _gather_pairs(numbered: DataFrame, keys: list[str], is_l: Column, is_r: Column,
+                  left_cols: Sequence[str], right_cols: Sequence[str], idx: str) -> DataFrame:
+    lstruct = F.struct(*[F.col(c) for c in left_cols])
+    rstruct = F.struct(*[F.col(c) for c in right_cols])
+    no_l = F.lit(None).cast(numbered.select(lstruct).schema[0].dataType)
+    no_r = F.lit(None).cast(numbered.select(rstruct).schema[0].dataType)
+
+    def entry(i: Column, l: Column, r: Column) -> Column:
+        return F.struct(i.cast("int").alias("i"), l.alias("l"), r.alias("r"))
+
     entries = numbered.select(*keys, F.explode(F.filter(F.array(
-        F.when(is_l, entry(F.col("_nl") - 1, lstruct, F.lit(None).cast(rstruct_type(rows, rstruct)))),
-        F.when(is_r, entry(F.col("_nr") - 1, F.lit(None).cast(rstruct_type(rows, lstruct)), rstruct))),
+        F.when(is_l, entry(F.col("_nl") - 1, lstruct, no_r)),
+        F.when(is_r, entry(F.col("_nr") - 1, no_l, rstruct))),
         lambda e: e.isNotNull())).alias("_e"))
     pairs = (entries.groupBy(*keys, F.col("_e.i").alias(idx))
              .agg(F.first("_e.l", ignorenulls=True).alias("l"),
@@ -58,10 +99,6 @@ def pair_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], left
     return pairs.where(F.col("l").isNotNull())
 
 
-def rstruct_type(df: DataFrame, struct: Column):
-    return df.select(struct).schema[0].dataType
-
-
 def pair_by_position(left: DataFrame, right: DataFrame, keys: Sequence[str],
                      left_order: Sequence[str], right_order: Sequence[str],
                      idx: str = "idx") -> DataFrame:

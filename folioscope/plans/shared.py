@@ -31,6 +31,10 @@ BAND_OFFSET = 50.0
 
 EVENT_COLUMNS = ["event_id", "ts", "user_id", "event_type", "value", "props"]
 
+# Turns of one conversation are numbered in ranges of this many turn numbers,
+# so a very long conversation is spread over several tasks.
+TURNS_PER_BUCKET = 1024
+
 
 # ------------------------------------------------------------------ pages
 
@@ -80,13 +84,12 @@ def shared_h1_link_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_turns(conversations: DataFrame) -> DataFrame:
     """Pair the i-th user turn with the i-th assistant turn of each conversation."""
-    # Copies share their conversation: drop them inside the conversation
-    # partitioning that the numbering window needs anyway (one shuffle).
-    conv = (conversations.where(F.col("turn").isNotNull())
-            .repartition("conv_id").dropDuplicates())
+    # Copies are combined map-side before the rows are routed by conversation.
+    conv = conversations.where(F.col("turn").isNotNull()).dropDuplicates()
     role = F.col("role")
     pairs = pair_within(conv, ["conv_id"], ["turn", "text"], role == "user", role == "assistant",
-                        ["turn", "text"], ["turn", "text"])
+                        ["turn", "text"], ["turn", "text"],
+                        bucket=F.floor(F.col("turn") / F.lit(TURNS_PER_BUCKET)))
     return pairs.select("conv_id", "idx",
                         F.col("l.turn").alias("user_turn"), F.col("l.text").alias("user_text"),
                         F.col("r.turn").alias("assistant_turn"),

@@ -63,3 +63,12 @@ def test_range_lookup_partition_free(spark, log):
                                        band_cols=["band"], bin_width=5.0))
                for d in _layouts(points)]
     assert all(r == results[0] for r in results)
+
+
+def test_bucketed_pairing_equals_single_pass(log):
+    rows = log.where(F.col("k").isNotNull())
+    args = (["k"], ["ts", "id"], F.col("kind") == "add", F.col("kind") == "clear", ["id"], ["id"])
+    plain = spark_rows(pair_within(rows, *args))
+    bucketed = spark_rows(pair_within(rows, *args, bucket=F.date_trunc("hour", "ts")))
+    assert plain == bucketed
+    assert len(plain) > 0
