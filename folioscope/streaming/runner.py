@@ -25,18 +25,32 @@ def file_stream(spark: SparkSession, source_dir: str, name: str, glob: str | Non
 
 
 def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
-        output_mode: str = "append", processing_time: str | None = None):
+        output_mode: str = "append", processing_time: str | None = None,
+        partitions: int | None = None):
     """Run ``on_batch`` over every micro-batch of ``stream``.
 
     Without ``processing_time`` the query processes what is available and
     stops (an incremental run); with it, the query keeps running and the
     handle is returned.
+
+    ``partitions`` sets the shuffle (and state store) partitions of a new
+    query; by default one per core of the cluster, so state is spread over
+    every executor. A query restarted from its checkpoint keeps the number
+    it started with.
     """
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-              .option("checkpointLocation", checkpoint))
-    if processing_time:
-        return writer.trigger(processingTime=processing_time).start()
-    query = writer.trigger(availableNow=True).start()
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        writer = (stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+                  .option("checkpointLocation", checkpoint))
+        if processing_time:
+            return writer.trigger(processingTime=processing_time).start()
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        # The query runs on its own copy of the session settings.
+        spark.conf.set(key, previous)
     query.awaitTermination()
     return query
 
