@@ -97,7 +97,7 @@ def label_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(F.when(F.col("exact"), F.col("label"))).alias("base_labels"), labels("label").alias("labels"), F.max("score").alias("score"))
     text = whole_text()
     rows = docs.select("doc_id", F.xxhash64(text).alias("version"),
-                       F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long").alias("n_words"))
+                       F.size(_words(text)).cast("long").alias("n_words"))
     same = rows["doc_id"].eqNullSafe(found["doc_id"]) & (rows["version"] == found["version"])
     return rows.join(found, same, "left").select(
         rows["doc_id"], "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
