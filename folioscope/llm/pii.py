@@ -85,10 +85,10 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
            .groupBy("entity", "n_entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= CONTEXTS))
     terms = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     n_term = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-    n_docs = docs.agg(F.count("*").alias("n_docs"))  # one row
-    known = F.greatest("n_term", "n_both") * F.col("n_entity") / F.greatest("n_docs", F.col("n_entity") + 1)
-    share = F.log(F.col("n_both") / known) / F.log(F.greatest("n_docs", F.col("n_entity") + 1) / F.col("n_entity"))
-    return (met.join(n_term, "term").join(F.broadcast(n_docs)).select("entity", "term", share.alias("disclosed"))
+    n_docs = F.greatest(F.lit(docs.count()), F.col("n_entity") + 1)
+    by_chance = F.greatest("n_term", "n_both") * F.col("n_entity") / n_docs
+    share = F.log(F.col("n_both") / by_chance) / F.log(n_docs / F.col("n_entity"))
+    return (met.join(n_term, "term").select("entity", "term", share.alias("disclosed"))
             .where(F.col("disclosed") >= DISCLOSED))
 
 
