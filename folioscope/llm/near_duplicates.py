@@ -99,9 +99,9 @@ def _families(classes: DataFrame, threshold: float, folder: str) -> DataFrame:
         # A text this near to the hub has all its own near texts in the hub's family; others look for another hub.
         settled = near.where(F.col("likeness") >= FAMILY + 1 - threshold + 0.1).select("hub", "rep")
         pool = stored(placed.join(settled, ["hub", "rep"], "left_anti").select("rep", "bucket"), f"{folder}/pool{turn}")
-    # What shares a bucket but no hub is a handful of unlike texts: these are compared with each other.
-    rest = pool.join(pool.select("bucket", F.col("rep").alias("hub")), "bucket").where("hub < rep").select("hub", "rep").distinct()
-    links.append(compared(rest).where(F.col("likeness") >= FAMILY).select(F.col("hub").alias("a"), F.col("rep").alias("b")))
+    # What still shares a bucket is put into one family unseen: a family may be too wide, never too narrow.
+    hub = pool.groupBy("bucket").agg(F.min("rep").alias("hub"))
+    links.append(pool.join(hub, "bucket").where("rep != hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")))
     every = links[0]
     for more in links[1:]:
         every = every.union(more)
