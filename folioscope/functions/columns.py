@@ -21,19 +21,29 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def _parsed(text: str | Column) -> Column:
+    """JSON text as a variant; null when anything but white space follows the value.
+
+    The parser stops at the end of the first value. Set in brackets, the text
+    is an array of exactly one element only if nothing else is there.
+    """
+    whole = F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1
+    return F.when(whole, F.try_parse_json(_col(text)))
+
+
 def json_string_field(text: str | Column, field: str) -> Column:
     """String value of ``field`` in a JSON object held as text.
 
     Null when the text is null or not valid JSON, is not an object, the key is
     missing, the value is JSON null, or the value is not a string.
     """
-    value = F.variant_get(F.try_parse_json(_col(text)), f"$.{field}", "variant")
+    value = F.variant_get(_parsed(text), f"$.{field}", "variant")
     return F.when(F.schema_of_variant(value) == F.lit("STRING"),
                   F.try_variant_get(value, "$", "string"))
 
 
 def json_int_field(text: str | Column, field: str) -> Column:
     """Integer value of ``field`` in a JSON object held as text, else null."""
-    value = F.variant_get(F.try_parse_json(_col(text)), f"$.{field}", "variant")
+    value = F.variant_get(_parsed(text), f"$.{field}", "variant")
     return F.when(F.schema_of_variant(value).isin(*_INTEGRAL),
                   F.try_variant_get(value, "$", "long"))

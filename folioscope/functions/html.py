@@ -7,7 +7,8 @@ the nesting with a small stack:
 
 * an end tag closes the nearest open element of its name and everything
   opened inside it; an end tag with no open match is ignored;
-* void elements are leaves, as are self-closed tags;
+* void elements are leaves; a slash at the end of another tag means nothing;
+* unknown declarations such as ``<![x]>`` are skipped like comments;
 * a new ``p`` closes an open ``p``; a new ``li`` closes an open ``li`` of the
   same list (the search stops at the nearest ``ul`` or ``ol``);
 * end of input closes everything; no implied elements are inserted.
@@ -78,7 +79,14 @@ class _ElementBuilder(HTMLParser):
         self._open(tag, attrs, tag in VOID_TAGS)
 
     def handle_startendtag(self, tag, attrs):
-        self._open(tag, attrs, True)
+        self._open(tag, attrs, tag in VOID_TAGS)
+
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            # The tokenizer knows few section names and refuses the others.
+            return self.parse_bogus_comment(i, 0)
 
     def handle_endtag(self, tag):
         for depth in range(len(self.stack) - 1, -1, -1):

@@ -169,10 +169,9 @@ def latest_value(events: DataFrame, keys: Sequence[str], order: Sequence[str],
     the order tuple go to the greatest ``values`` tuple. The struct ``max``
     combines map-side, so the shuffle carries one row per key and partition.
     """
-    keep = [c for c in dict.fromkeys([*order, *values]) if c not in keys]
     o = F.struct(*[F.col(c) for c in dict.fromkeys([*order, *values])])
     return (events.groupBy(*keys)
-            .agg(F.max(F.struct(o.alias("_o"), *[F.col(c) for c in keep])).alias("_m"))
+            .agg(F.max(o).alias("_m"))
             .select(*keys, *[F.col(f"_m.{c}").alias(c) for c in values if c not in keys]))
 
 

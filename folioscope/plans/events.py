@@ -10,6 +10,8 @@ condition, so each event only meets the few bands of its own page.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,8 +69,9 @@ def clean_events(events: DataFrame) -> DataFrame:
 
 
 def quarantined_events(events: DataFrame) -> DataFrame:
-    return (distinct_events(events).select("event_id", "kind", failed_rule().alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    # Copies are equal: the filter comes first, so that only failing rows are shuffled.
+    return (distinct_events(events.where(failed_rule().isNotNull()))
+            .select("event_id", "kind", failed_rule().alias("reason")))
 
 
 def ingest_events(spark: SparkSession, events: DataFrame, store: str) -> None:
@@ -111,8 +114,8 @@ def quarantine_ui_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- flags
 
-def header_flags(events: DataFrame) -> DataFrame:
-    return threshold_flags(events.select("event_id", "scroll_y"), "scroll_y",
+def header_flags(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    return threshold_flags(events.select("event_id", "scroll_y", *extra), "scroll_y",
                            {"sticky": (">", STICKY_AFTER),
                             "show_top_button": (">", TOP_BUTTON_AFTER)})
 
@@ -164,13 +167,13 @@ def scroll_active_section(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("event_id", "page_id", "viewport_w", "scroll_y", "section_pos", "section_id")
 
 
-def active_nav_links(matches: DataFrame, links: DataFrame) -> DataFrame:
+def active_nav_links(matches: DataFrame, links: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Per event, the nav links the page highlights for the sections it matched."""
     hits = (matches.where(F.col("section_id").isNotNull())
             .join(links.where(F.col("link_pos").isNotNull()), ["page_id", "section_id"]))
     best = F.min(F.struct("section_pos", "section_id", "href"))
-    return (hits.groupBy("event_id", "page_id", "link_pos").agg(best.alias("_b"))
-            .select("event_id", "page_id", "link_pos", "_b.href", "_b.section_id"))
+    return (hits.groupBy("event_id", "page_id", "link_pos", *extra).agg(best.alias("_b"))
+            .select("event_id", "page_id", "link_pos", "_b.href", "_b.section_id", *extra))
 
 
 def scroll_active_nav_link(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +193,9 @@ def scroll_counts(scrolls: DataFrame, layouts: DataFrame) -> DataFrame:
     matches = (active_sections(scrolls, layouts, extra=("visitor_id",))
                .where(F.col("section_pos").isNotNull()))
     key = ["page_id", "viewport_w", "section_pos"]
-    counts = (matches.groupBy(*key)
+    # The lookup joins by page and width; dealing by visitor too spreads a popular page's
+    # scrolls, and lets the join split that page.
+    counts = (matches.repartition(*key, "visitor_id").groupBy(*key)
               .agg(F.count(F.lit(1)).alias("n_events"),
                    F.count_distinct("visitor_id").alias("n_visitors")))
     bands = band_keys(layouts).select(*key, "section_id")
@@ -205,10 +210,9 @@ def section_scroll_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                          read_table(spark, data_dir, "section_layouts"))
 
 
-# Relative standard deviation of the distinct-visitor sketch: 1% keeps the
-# estimate within 5% of the exact count with a wide margin, and small counts
-# (linear counting range) within 1.
-VISITOR_SKETCH_RSD = 0.01
+# Binary logarithm of the sketch's registers: its standard error is under 1%,
+# and a band with few visitors has a small sketch.
+VISITOR_SKETCH_SIZE = 14
 
 
 def approx_scroll_visitors(scrolls: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -217,8 +221,8 @@ def approx_scroll_visitors(scrolls: DataFrame, layouts: DataFrame) -> DataFrame:
     matches = (active_sections(scrolls, layouts, extra=("visitor_id",))
                .where(F.col("section_pos").isNotNull()))
     key = ["page_id", "viewport_w", "section_pos"]
-    est = (matches.groupBy(*key)
-           .agg(F.approx_count_distinct("visitor_id", VISITOR_SKETCH_RSD).alias("_e")))
+    est = (matches.repartition(*key, "visitor_id").groupBy(*key)
+           .agg(F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", F.lit(VISITOR_SKETCH_SIZE))).alias("_e")))
     bands = band_keys(layouts).select(*key, "section_id")
     return (bands.join(est, key, "left")
             .select(*key, "section_id",
@@ -239,7 +243,8 @@ def scroll_depth(scrolls: DataFrame, layouts: DataFrame) -> DataFrame:
     scroll event of known width: the number of distinct scroll events, the
     highest ``section_pos`` any of them fell in (null when none fell in a
     band), the number of measured sections of the page at that width, and
-    whether the deepest band reached is the page's last measured section.
+    whether the deepest band reached is the page's last section of any height
+    (hidden ones cannot be reached).
     """
     key = ["visitor_id", "session_id", "page_id", "viewport_w"]
     matches = active_sections(scrolls.where(F.col("viewport_w").isNotNull()), layouts,
@@ -249,7 +254,7 @@ def scroll_depth(scrolls: DataFrame, layouts: DataFrame) -> DataFrame:
                         F.max("section_pos").alias("deepest_section_pos")))
     layout = (section_bands(layouts).groupBy("page_id", "viewport_w")
               .agg(F.count(F.lit(1)).alias("n_sections"),
-                   F.max("section_pos").alias("_last_pos")))
+                   F.max(F.when(F.col("height") > 0, F.col("section_pos"))).alias("_last_pos")))
     return (per_session.join(layout, ["page_id", "viewport_w"], "left")
             .select(*key, F.col("n_scrolls").cast("long"), "deepest_section_pos",
                     F.coalesce("n_sections", F.lit(0)).cast("long").alias("n_sections"),
@@ -265,51 +270,53 @@ def session_scroll_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ dialog opens
 
-def dialog_opens(events: DataFrame, pairs: DataFrame, target: str) -> DataFrame:
-    """Clicks on a dialog trigger with the dialog that trigger opens (nulls when none)."""
-    clicks = distinct_events(events.where((F.col("kind") == "click") & (F.col("target") == target)))
-    p = pairs.select("page_id", F.col("idx").alias("target_index"), "dialog_pos", "dialog_title")
-    return (clicks.select("event_id", "visitor_id", "page_id", "target_index")
-            .join(p, ["page_id", "target_index"], "left")
-            .select("event_id", "visitor_id", "page_id", "target_index", "dialog_pos",
+def dialog_opens(events: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Clicks on dialog triggers with the dialog each opens (nulls when none).
+
+    ``pairs`` has the paired dialogs of each page by the trigger's class, ``target``.
+    """
+    keys = ["page_id", "target", "target_index"]
+    p = pairs.select("page_id", "target", F.col("idx").alias("target_index"), "dialog_pos", "dialog_title")
+    return (distinct_events(events).select("event_id", "visitor_id", *keys)
+            .join(p, keys, "left")
+            .select("event_id", "visitor_id", "page_id", "target", "target_index", "dialog_pos",
                     "dialog_title"))
 
 
+def _opens(spark: SparkSession, data_dir: str, dialogs: dict[str, str]) -> DataFrame:
+    """Opens of the dialogs given by trigger and dialog class, in one pass over the events."""
+    elements = page_jobs.current_elements(spark, data_dir)
+    pairs = [page_jobs.dialog_pairs(elements, trigger, dialog).withColumn("target", F.lit(trigger))
+             for trigger, dialog in dialogs.items()]
+    clicks = read_table(spark, data_dir, "ui_events").where(
+        (F.col("kind") == "click") & F.col("target").isin(*dialogs))
+    return dialog_opens(clicks, reduce(DataFrame.unionByName, pairs))
+
+
+SERVICE = {page_jobs.SERVICE_TRIGGER: page_jobs.SERVICE_DIALOG}
+PORTFOLIO = {page_jobs.PORTFOLIO_TRIGGER: page_jobs.PORTFOLIO_DIALOG}
+
+
 def service_dialog_opens(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = page_jobs.dialog_pairs(page_jobs.current_elements(spark, data_dir),
-                                   page_jobs.SERVICE_TRIGGER, page_jobs.SERVICE_DIALOG)
-    return dialog_opens(read_table(spark, data_dir, "ui_events"), pairs, page_jobs.SERVICE_TRIGGER)
+    return _opens(spark, data_dir, SERVICE).drop("target")
 
 
 def portfolio_dialog_opens(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = page_jobs.dialog_pairs(page_jobs.current_elements(spark, data_dir),
-                                   page_jobs.PORTFOLIO_TRIGGER, page_jobs.PORTFOLIO_DIALOG)
-    return dialog_opens(read_table(spark, data_dir, "ui_events"), pairs,
-                        page_jobs.PORTFOLIO_TRIGGER)
+    return _opens(spark, data_dir, PORTFOLIO).drop("target")
 
 
-def open_counts(service: DataFrame, portfolio: DataFrame) -> DataFrame:
-    opens = (service.withColumn("kind", F.lit("service"))
-             .unionByName(portfolio.withColumn("kind", F.lit("portfolio")))
-             .where(F.col("dialog_pos").isNotNull()))
-    return (opens.groupBy("page_id", "kind", "dialog_pos")
+def open_counts(opens: DataFrame) -> DataFrame:
+    """Opens and distinct visitors per dialog."""
+    kind = F.when(F.col("target") == page_jobs.SERVICE_TRIGGER, "service").otherwise("portfolio")
+    return (opens.where(F.col("dialog_pos").isNotNull()).groupBy("page_id", kind.alias("kind"), "dialog_pos")
             .agg(F.first("dialog_title").alias("dialog_title"),
                  F.count(F.lit(1)).alias("n_opens"),
-                 F.count_distinct("visitor_id").alias("n_visitors"))
-            .select("page_id", "kind", "dialog_pos", "dialog_title",
-                    F.col("n_opens").cast("long"), F.col("n_visitors").cast("long")))
+                 F.count_distinct("visitor_id").alias("n_visitors")))
 
 
 def dialog_open_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opens and distinct visitors per service and portfolio dialog."""
-    elements = page_jobs.current_elements(spark, data_dir)
-    events = read_table(spark, data_dir, "ui_events")
-    service = dialog_opens(events, page_jobs.dialog_pairs(
-        elements, page_jobs.SERVICE_TRIGGER, page_jobs.SERVICE_DIALOG), page_jobs.SERVICE_TRIGGER)
-    portfolio = dialog_opens(events, page_jobs.dialog_pairs(
-        elements, page_jobs.PORTFOLIO_TRIGGER, page_jobs.PORTFOLIO_DIALOG),
-        page_jobs.PORTFOLIO_TRIGGER)
-    return open_counts(service, portfolio)
+    return open_counts(_opens(spark, data_dir, SERVICE | PORTFOLIO))
 
 
 # ------------------------------------------------------------ reference SQL
@@ -381,7 +388,7 @@ def nav_click_targets(events: DataFrame, markup_sections: DataFrame) -> DataFram
     """Each nav-link click with the section its link points to on the page's markup.
 
     The link target is the ``href`` the click reports in its props; the part
-    after ``#`` names a section id (exact, case-sensitive), as the page's
+    after the first ``#`` names a section id (exact, case-sensitive), as the page's
     anchor navigation does. ``section_pos`` is the first section of the page
     with that id (null when the page has none, or the link has no fragment).
     """
@@ -390,7 +397,7 @@ def nav_click_targets(events: DataFrame, markup_sections: DataFrame) -> DataFram
     href = json_string_field("props", "href")
     parsed = clicks.select(
         "event_id", "visitor_id", "page_id", href.alias("href"),
-        F.when(href.contains("#"), F.substring_index(href, "#", -1)).alias("fragment"))
+        F.when(href.contains("#"), F.regexp_replace(href, "^[^#]*#", "")).alias("fragment"))
     first_section = (markup_sections.where(F.col("section_id").isNotNull())
                      .groupBy("page_id", "section_id")
                      .agg(F.min("section_pos").alias("section_pos"))
@@ -400,6 +407,34 @@ def nav_click_targets(events: DataFrame, markup_sections: DataFrame) -> DataFram
                     F.col("section_pos").isNotNull().alias("resolved")))
 
 
+def toggle_rates(events: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Loads, theme-button clicks and clicks per load by device class (null is one of its own)."""
+    load = F.col("kind") == "load"
+    toggle = (F.col("kind") == "click") & (F.col("target") == page_jobs.THEME_BUTTON)
+    # Summed per visitor first: the join then meets one row for each, however busy a visitor is.
+    per_visitor = (distinct_events(events.where(load | toggle)).groupBy("visitor_id")
+                   .agg(F.count_if(load).alias("n_loads"), F.count_if(toggle).alias("n_toggles")))
+    loads, toggles = F.sum("n_loads"), F.sum("n_toggles")
+    return (per_visitor.join(visitors.select("visitor_id", "device"), "visitor_id", "left")
+            .groupBy("device").agg(loads.alias("n_loads"), toggles.alias("n_toggles"),
+                                   F.try_divide(toggles, loads).alias("toggles_per_load")))
+
+
+def theme_toggle_rate_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visitors click the theme button per page load, by device class."""
+    return toggle_rates(read_table(spark, data_dir, "ui_events"), read_table(spark, data_dir, "visitors"))
+
+
+TOGGLE_RATES_SQL = f"""
+SELECT device, count(*) FILTER (kind = 'load') AS n_loads,
+       count(*) FILTER (kind = 'click') AS n_toggles,
+       count(*) FILTER (kind = 'click') / nullif(count(*) FILTER (kind = 'load'), 0) AS toggles_per_load
+FROM {_DISTINCT_EVENTS} LEFT JOIN visitors USING (visitor_id)
+WHERE kind = 'load' OR (kind = 'click' AND target = 'theme-btn')
+GROUP BY device
+"""
+
+
 def nav_link_click_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nav-link clicks resolved to the section of the current markup they scroll to."""
     elements = page_jobs.current_elements(spark, data_dir)
@@ -417,7 +452,8 @@ s AS (
   SELECT visitor_id, session_id, page_id, viewport_w, count(DISTINCT event_id) AS n_scrolls,
          max(section_pos) AS deepest_section_pos
   FROM m GROUP BY ALL),
-l AS (SELECT page_id, viewport_w, count(*) AS n_sections, max(section_pos) AS last_pos
+l AS (SELECT page_id, viewport_w, count(*) AS n_sections,
+             max(section_pos) FILTER (height > 0) AS last_pos
       FROM b GROUP BY ALL)
 SELECT s.visitor_id, s.session_id, s.page_id, s.viewport_w, s.n_scrolls, s.deepest_section_pos,
        coalesce(l.n_sections, 0) AS n_sections,

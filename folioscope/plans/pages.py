@@ -46,7 +46,7 @@ THEME_BUTTON = "theme-btn"
 
 # ------------------------------------------------------------ crawl log
 
-def fetch_meta(site_pages: DataFrame) -> DataFrame:
+def fetch_meta(site_pages: DataFrame, unusable: bool = False) -> DataFrame:
     """One row per fetch_id without its HTML: status, time, usability and quarantine reason.
 
     Usability is decided on the scan side, so only a flag crosses the
@@ -54,9 +54,10 @@ def fetch_meta(site_pages: DataFrame) -> DataFrame:
     """
     blank = F.col("html").isNull() | F.col("html").rlike(r"^\s*$")
     reason = F.when(F.col("status") != 200, F.lit("status")).when(blank, F.lit("empty"))
-    return (site_pages.select("fetch_id", "page_id", "site_id", "url", "status", "fetched_at",
-                              reason.alias("reason"))
-            .dropDuplicates(["fetch_id"]))
+    meta = site_pages.select("fetch_id", "page_id", "site_id", "url", "status", "fetched_at",
+                             reason.alias("reason"))
+    # Copies are equal, so a filter on them may come before they are combined.
+    return (meta.where(F.col("reason").isNotNull()) if unusable else meta).dropDuplicates(["fetch_id"])
 
 
 def with_html(site_pages: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def with_html(site_pages: DataFrame, chosen: DataFrame) -> DataFrame:
     """
     html = (site_pages.select("page_id", "fetch_id", "html")
             .join(chosen.select("page_id", "fetch_id"), ["page_id", "fetch_id"], "left_semi")
-            .dropDuplicates(["fetch_id"]))
+            .dropDuplicates(["page_id", "fetch_id"]))
     return chosen.join(html, ["page_id", "fetch_id"])
 
 
@@ -89,7 +90,7 @@ def current_pages(site_pages: DataFrame) -> DataFrame:
 
 def quarantined_fetches(site_pages: DataFrame) -> DataFrame:
     """Fetches that cannot feed extraction, with the reason."""
-    return quarantined(fetch_meta(site_pages))
+    return quarantined(fetch_meta(site_pages, unusable=True))
 
 
 def quarantined(meta: DataFrame) -> DataFrame:
@@ -307,7 +308,9 @@ def refresh_elements(spark: SparkSession, site_pages: DataFrame, store: str) ->
     fetch differs from the fetch their stored elements came from are
     re-extracted, and all their old rows are replaced. Other pages keep
     their rows. Element rows live in page-key buckets, so a run rewrites only
-    the buckets holding changed pages.
+    the buckets holding changed pages. A page also has a row without position
+    that names its fetch: it replaces the old elements of a page that has none
+    any more. ``read_elements`` leaves these rows out.
     """
     ingest_fetches(spark, site_pages, store)
     current = read_stored(spark, f"{store}/current", CURRENT_SCHEMA).select("page_id", "fetch_id", "html")
@@ -320,7 +323,8 @@ def refresh_elements(spark: SparkSession, site_pages: DataFrame, store: str) ->
         changed = current
     if changed.isEmpty():
         return
-    fresh = page_elements(changed, carry=("fetch_id",))
+    fresh = page_elements(changed, carry=("fetch_id",)).unionByName(
+        changed.select("page_id", "fetch_id"), allowMissingColumns=True)
 
     def combine(df: DataFrame) -> DataFrame:
         # Per page keep the rows of its current fetch only.
@@ -330,12 +334,17 @@ def refresh_elements(spark: SparkSession, site_pages: DataFrame, store: str) ->
            elements_path, ["page_id"], combine)
 
 
+def read_elements(spark: SparkSession, store: str) -> DataFrame:
+    return (read_stored(spark, f"{store}/elements", STORED_ELEMENTS_SCHEMA)
+            .where(F.col("pos").isNotNull())
+            .select("page_id", "fetch_id", *ELEMENT_COLUMNS[1:]))
+
+
 def refresh_page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored element table in step with the crawl and return it."""
     store = job_dir(spark, "refresh_page_elements")
     refresh_elements(spark, read_table(spark, data_dir, "site_pages"), store)
-    return (read_stored(spark, f"{store}/elements", STORED_ELEMENTS_SCHEMA)
-            .select("page_id", "fetch_id", *ELEMENT_COLUMNS[1:]))
+    return read_elements(spark, store)
 
 
 # ------------------------------------------------------------ reference SQL

@@ -139,11 +139,11 @@ def restore_saved_theme(spark: SparkSession, data_dir: str) -> DataFrame:
                          saved_settings(read_table(spark, data_dir, "storage_writes")))
 
 
-def load_themes(events: DataFrame) -> DataFrame:
+def load_themes(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """For every page load, the theme and icon restored from the values it reports."""
     loads = (events.where(F.col("kind") == "load")
              .transform(lambda df: drop_copies(df, COPY_KEYS["ui_events"]))
-             .select("event_id", "visitor_id", "site_id", "page_id",
+             .select("event_id", "visitor_id", "site_id", "page_id", *extra,
                      json_string_field("props", "saved_theme").alias("saved_theme"),
                      json_string_field("props", "saved_icon").alias("saved_icon")))
     g = F.col("saved_theme")

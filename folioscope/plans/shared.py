@@ -44,8 +44,11 @@ def corpus_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_explode_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page of the shared corpus as one row per element."""
-    return corpus_elements(spark, data_dir)
+    """Write every page of the shared corpus as one row per element, and return the table."""
+    path = f"{job_dir(spark, 'shared_explode_elements')}/elements"
+    elements = corpus_elements(spark, data_dir)
+    elements.write.parquet(path)
+    return read_stored(spark, path, elements.schema)
 
 
 def nav_links(elements: DataFrame) -> DataFrame:

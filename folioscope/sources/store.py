@@ -15,14 +15,13 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    ``spark.checkpoint.dir`` (or the folder given to ``setCheckpointDir``);
-    when neither is set, the session's table warehouse, which a cluster
-    also places on shared storage.
+    ``spark.checkpoint.dir`` (or the folder given to ``setCheckpointDir``).
+    A session on one machine may go without: its table warehouse serves.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
         root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder")

@@ -60,13 +60,17 @@ def ingest_ui_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------ per-event outputs
 
 def _append_per_event(spark: SparkSession, source_dir: str, store: str, glob: str | None,
-                      max_files: int | None, transform) -> None:
-    """Append ``transform(batch)`` rows of events not seen before, by client day."""
+                      max_files: int | None, transform, row: str = "event_id") -> None:
+    """Append ``transform(batch)`` rows not written before, by client day.
+
+    The batch has the day as ``event_date``, which ``transform`` keeps.
+    ``row`` tells several rows of one event apart (it may be null), so that a
+    batch that was written in part is completed when it is run again.
+    """
     def on_batch(df: DataFrame, _: int) -> None:
-        batch = event_jobs.distinct_events(df)
-        out = transform(batch).join(
-            batch.select("event_id", utc_date("client_ts").alias("event_date")), "event_id")
-        append_new(df.sparkSession, out, f"{store}/sink", ["event_id"], partition_by=["event_date"])
+        batch = event_jobs.distinct_events(df).withColumn("event_date", utc_date("client_ts"))
+        out = transform(batch).withColumn("_row", F.xxhash64(row))
+        append_new(df.sparkSession, out, f"{store}/sink", ["event_id", "_row"], partition_by=["event_date"])
 
     stream = file_stream(spark, source_dir, "ui_events", glob, max_files)
     run(stream, cached(on_batch), f"{store}/_checkpoint")
@@ -74,7 +78,8 @@ def _append_per_event(spark: SparkSession, source_dir: str, store: str, glob: st
 
 def run_header_flags(spark: SparkSession, source_dir: str, store: str, glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> None:
-    _append_per_event(spark, source_dir, store, glob, max_files_per_trigger, event_jobs.header_flags)
+    _append_per_event(spark, source_dir, store, glob, max_files_per_trigger,
+                      lambda batch: event_jobs.header_flags(batch, extra=("event_date",)))
 
 
 def read_sink(spark: SparkSession, store: str, schema: str) -> DataFrame:
@@ -90,7 +95,7 @@ def header_scroll_flags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_load_themes(spark: SparkSession, source_dir: str, store: str, glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> None:
     _append_per_event(spark, source_dir, store, glob, max_files_per_trigger,
-                      settings_jobs.load_themes)
+                      lambda batch: settings_jobs.load_themes(batch, extra=("event_date",)))
 
 
 def theme_at_page_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +113,10 @@ def run_active_sections(spark: SparkSession, source_dir: str, store: str, layout
 
     def transform(batch: DataFrame) -> DataFrame:
         scrolls = batch.where(F.col("kind") == "scroll")
-        return event_jobs.active_sections(scrolls, bands)
+        return event_jobs.active_sections(scrolls, bands, extra=("event_date",))
 
     try:
-        _append_per_event(spark, source_dir, store, glob, max_files_per_trigger, transform)
+        _append_per_event(spark, source_dir, store, glob, max_files_per_trigger, transform, row="section_pos")
     finally:
         bands.unpersist()
 
@@ -134,11 +139,11 @@ def run_active_nav_links(spark: SparkSession, source_dir: str, store: str, layou
     bands = event_jobs.section_bands(layouts).persist()
 
     def transform(batch: DataFrame) -> DataFrame:
-        matches = event_jobs.active_sections(batch.where(F.col("kind") == "scroll"), bands)
-        return event_jobs.active_nav_links(matches, static_links)
+        matches = event_jobs.active_sections(batch.where(F.col("kind") == "scroll"), bands, extra=("event_date",))
+        return event_jobs.active_nav_links(matches, static_links, extra=("event_date",))
 
     try:
-        _append_per_event(spark, source_dir, store, glob, max_files_per_trigger, transform)
+        _append_per_event(spark, source_dir, store, glob, max_files_per_trigger, transform, row="link_pos")
     finally:
         bands.unpersist()
 

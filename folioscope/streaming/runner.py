@@ -7,16 +7,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.sources.schemas import BY_NAME
+from folioscope.sources.tables import is_folder
 
 
 def file_stream(spark: SparkSession, source_dir: str, name: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files of table ``name`` arriving in ``source_dir``, as a stream.
 
-    ``glob`` restricts the files read (for a folder holding several tables).
-    Files are taken oldest first.
+    ``glob`` names one table of a folder holding several: the files of the
+    folder of that name, or else the files that match it. Files are taken
+    oldest first, and however old they are when they arrive.
     """
-    reader = spark.readStream.schema(BY_NAME[name]).option("latestFirst", "false")
+    if glob and is_folder(spark, f"{source_dir.rstrip('/')}/{glob}"):
+        source_dir, glob = f"{source_dir.rstrip('/')}/{glob}", None
+    reader = (spark.readStream.schema(BY_NAME[name]).option("latestFirst", "false")
+              .option("maxFileAge", "36500d"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -34,14 +39,14 @@ def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoin
     handle is returned.
 
     ``partitions`` sets the shuffle (and state store) partitions of a new
-    query; by default one per core of the cluster, so state is spread over
-    every executor. A query restarted from its checkpoint keeps the number
-    it started with.
+    query; by default the number set for the session, or one per core of the
+    cluster where none is set. A query restarted from its checkpoint keeps the
+    number it started with.
     """
     spark = stream.sparkSession
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, str(partitions or spark.conf.getAll.get(key) or spark.sparkContext.defaultParallelism))
     try:
         writer = (stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
                   .option("checkpointLocation", checkpoint))

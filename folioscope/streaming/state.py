@@ -36,7 +36,7 @@ LATEST_VALUES_SCHEMA = ("visitor_id long, site_id long, storage_key string, writ
                         "seq long, write_id long, storage_value string, _bucket int")
 LATEST_EVENTS_SCHEMA = ("user_id long, event_type string, ts timestamp_ntz, event_id long, "
                         "value double, props string, _bucket int")
-MARKS_SCHEMA = ("visitor_id long, page_id long, item int, "
+MARKS_SCHEMA = ("visitor_id long, page_id long, cleared boolean, item int, "
                 "last struct<client_ts: timestamp, event_id: long>, _bucket int")
 THEME_EVENTS_SCHEMA = ("event_id long, visitor_id long, site_id long, client_ts timestamp, "
                        "kind string, target string, props string, _bucket int")
@@ -122,6 +122,7 @@ def shared_latest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ open dialogs
 
 DIALOG_KEY = ["visitor_id", "page_id"]
+MARK_KEY = [*DIALOG_KEY, "cleared", "item"]
 
 
 def run_open_service_dialogs(spark: SparkSession, source_dir: str, store: str,
@@ -129,22 +130,23 @@ def run_open_service_dialogs(spark: SparkSession, source_dir: str, store: str,
                              max_files_per_trigger: int | None = None) -> None:
     """Track the last open of each dialog and the last clear per visitor and page.
 
-    A mark row is ``(visitor, page, item, last order)`` with item -1 for
-    clears; the open set is the items whose last open follows the last
-    clear, whatever order the events arrived in.
+    A mark row is ``(visitor, page, cleared, item, last order)``, without an
+    item for clears; the open set is the items whose last open follows the
+    last clear, whatever order the events arrived in.
     """
     stream = file_stream(spark, source_dir, "ui_events", glob, max_files_per_trigger)
     click = F.col("kind") == "click"
     add = click & (F.col("target") == visit_jobs.SERVICE_OPEN) & F.col("target_index").isNotNull()
     clear = (click & (F.col("target") == visit_jobs.SERVICE_CLOSE)) | (F.col("kind") == "load")
     marks = (stream.where(add | clear)
-             .withColumn("item", F.when(clear, F.lit(-1)).otherwise(F.col("target_index")))
-             .groupBy(*DIALOG_KEY, "item")
+             .select(*DIALOG_KEY, clear.alias("cleared"), "client_ts", "event_id",
+                     F.when(~clear, F.col("target_index")).alias("item"))
+             .groupBy(*MARK_KEY)
              .agg(F.max(F.struct("client_ts", "event_id")).alias("last")))
 
     def on_batch(df: DataFrame, _: int) -> None:
-        upsert(df.sparkSession, df, f"{store}/marks", [*DIALOG_KEY, "item"],
-               lambda d: d.groupBy(*DIALOG_KEY, "item").agg(
+        upsert(df.sparkSession, df, f"{store}/marks", MARK_KEY,
+               lambda d: d.groupBy(*MARK_KEY).agg(
                    F.max("last").alias("last"), F.first(BUCKET).alias(BUCKET)))
 
     run(marks, on_batch, f"{store}/_checkpoint", output_mode="update")
@@ -152,8 +154,8 @@ def run_open_service_dialogs(spark: SparkSession, source_dir: str, store: str,
 
 def read_open_service_dialogs(spark: SparkSession, store: str) -> DataFrame:
     marks = read_stored(spark, f"{store}/marks", MARKS_SCHEMA)
-    clears = marks.where(F.col("item") == -1).select(*DIALOG_KEY, F.col("last").alias("_clear"))
-    adds = marks.where(F.col("item") >= 0)
+    clears = marks.where("cleared").select(*DIALOG_KEY, F.col("last").alias("_clear"))
+    adds = marks.where("not cleared")
     return (adds.join(clears, DIALOG_KEY, "left")
             .where(F.col("_clear").isNull() | (F.col("last") > F.col("_clear")))
             .select(*DIALOG_KEY, F.col("item").cast("int").alias("dialog_index")))

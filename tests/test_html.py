@@ -3,6 +3,8 @@
 All markup here, broken markup included, is made up for the tests.
 """
 
+import pytest
+
 from folioscope.functions.html import page_elements
 
 
@@ -65,3 +67,18 @@ def test_own_text_excludes_descendants():
 def test_unclosed_elements_end_at_end_of_input():
     assert spans("<html><body><div><b>x") == [
         ("html", 0, 3), ("body", 1, 3), ("div", 2, 3), ("b", 3, 3)]
+
+
+@pytest.mark.parametrize("odd", ["<![foo[x]]>", "<![ y>", "<![if IE]>", "<![CDATA[x]]>", "<!x>", "<!>"])
+def test_odd_declarations_are_skipped(odd):
+    assert [r[2] for r in page_elements(f"<div>{odd}<b>x</b></div>")] == ["div", "b"]
+
+
+@pytest.mark.parametrize("end", range(0, 60, 3))
+def test_cut_off_markup_never_fails(end):
+    page_elements("<div><![foo[x]]><![ y><!-- c --><a href='x<![z'>t</a><br/>"[:end])
+
+
+def test_a_slash_closes_void_elements_only():
+    rows = page_elements("<div/>text<br/></div>")
+    assert [(r[2], r[1], r[5]) for r in rows] == [("div", 1, "text"), ("br", 1, "")]

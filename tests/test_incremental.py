@@ -1,5 +1,8 @@
 """Jobs that keep stored tables: split runs, repeated runs and any order give one result."""
 
+import datetime as dt
+import pytest
+from folioscope.sources.schemas import BY_NAME
 import tempfile
 
 from pyspark.sql import functions as F
@@ -76,7 +79,7 @@ def test_refresh_elements_replaces_changed_pages(spark):
               .select("page_id", "fetch_id").distinct().count())
     pages.refresh_elements(spark, raw, store)
     pages.refresh_elements(spark, raw, store)
-    stored = read_stored(spark, f"{store}/elements", pages.STORED_ELEMENTS_SCHEMA)
+    stored = pages.read_elements(spark, store)
     current = pages.current_pages(raw)
     expected = pages.page_elements(current, carry=("fetch_id",)).select(
         "page_id", "fetch_id", *pages.ELEMENT_COLUMNS[1:])
@@ -107,3 +110,16 @@ def test_empty_batches_leave_readable_tables(spark):
     assert read_stored(spark, f"{store}/quarantine", events.EVENT_QUARANTINE_SCHEMA).count() == 0
     pages.ingest_fetches(spark, read_table(spark, path, "site_pages").limit(0), store)
     assert pages.read_current(spark, store).count() == 0
+
+
+@pytest.mark.parametrize("others", [0, 3])
+def test_refresh_drops_elements_of_a_page_that_has_none_any_more(spark, others):
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    row = lambda fetch, page, html: (fetch, page, 1, "u", at + dt.timedelta(hours=fetch), 200, html)
+    first = [row(1, 1, "<p>old</p>")] + [row(10 + i, 10 + i, "<p>stays</p>") for i in range(others)]
+    schema = BY_NAME["site_pages"]
+    store = _store()
+    pages.refresh_elements(spark, spark.createDataFrame(first, schema), store)
+    pages.refresh_elements(spark, spark.createDataFrame([row(2, 1, "no tags here")], schema), store)
+    left = pages.read_elements(spark, store).select("page_id").collect()
+    assert sorted(r.page_id for r in left) == [10 + i for i in range(others)]

@@ -20,6 +20,7 @@ CASES = [
     (events.scroll_active_section, events.ACTIVE_SECTIONS_SQL),
     (events.section_scroll_counts, events.SCROLL_COUNTS_SQL),
     (events.session_scroll_depth, events.SCROLL_DEPTH_SQL),
+    (events.theme_toggle_rate_by_device, events.TOGGLE_RATES_SQL),
     (settings.ingest_storage_writes, settings.CLEAN_WRITES_SQL),
     (settings.latest_storage_values, settings.LATEST_VALUES_SQL),
     (settings.merge_saved_settings, settings.SAVED_SETTINGS_SQL),

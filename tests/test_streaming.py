@@ -6,6 +6,7 @@ runs twice from the same checkpoint, the second time after more files
 arrived.
 """
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -17,6 +18,7 @@ import pytest
 from folioscope.plans import events, pages, settings, shared, visits
 from folioscope.sources import read_table
 from folioscope.sources.tables import read_stored
+from folioscope.sources.schemas import BY_NAME
 from folioscope.streaming import events as stream_events
 from folioscope.streaming import state as stream_state
 from tests.oracle import assert_same, data_dir, duck, spark_rows
@@ -141,3 +143,31 @@ def test_nav_link_stream_equals_batch(spark):
                                    spark, src, st, layouts, links, max_files_per_trigger=1))
     got = stream_events.read_sink(spark, store, stream_events.NAV_SINK_SCHEMA)
     assert spark_rows(got) == spark_rows(events.scroll_active_nav_link(spark, path))
+
+
+def test_a_table_stored_as_a_folder_is_read_whole_and_old_files_count(spark):
+    """The second file carries a date of weeks ago, as after a backfill."""
+    rows = pq.read_table(os.path.join(data_dir(SF), "ui_events.parquet"))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table, store = os.path.join(folder, "ui_events.parquet"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(table)
+    half = rows.num_rows // 2
+    for i, (part, age) in enumerate([(rows.slice(0, half), 0), (rows.slice(half), 40 * 86400)]):
+        path = os.path.join(table, f"part-{i}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (time.time() - age,) * 2)
+        stream_events.run_header_flags(spark, folder, store, glob="ui_events.parquet")
+    found = stream_events.read_sink(spark, store, stream_events.HEADER_SINK_SCHEMA)
+    assert spark_rows(found) == spark_rows(events.header_scroll_flags(spark, data_dir(SF)))
+
+
+def test_open_dialogs_stream_takes_any_index(spark):
+    """An open with index -1, invented for the test, is an open like others."""
+    schema = BY_NAME["ui_events"]
+    base = {f.name: None for f in schema.fields} | {"visitor_id": 1, "page_id": 1, "kind": "click", "target": "learn-more-btn"}
+    at = lambda n: dt.datetime(2026, 3, 1, 0, n, tzinfo=dt.timezone.utc)
+    rows = [base | {"event_id": i, "client_ts": at(i), "target_index": x} for i, x in enumerate((0, -1))]
+    folder, store = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in rows], schema).write.parquet(f"{folder}/t")
+    stream_state.run_open_service_dialogs(spark, f"{folder}/t", store)
+    assert {r.dialog_index for r in stream_state.read_open_service_dialogs(spark, store).collect()} == {0, -1}
