@@ -20,7 +20,7 @@ from folioscope.llm.hashing import IS_PUNCTUATION, word_hashes
 from folioscope.sources.readers import table_path
 
 SAMPLE = 20_000  # labelled documents that the model is fitted on, at most
-TERMS = 400  # terms that get a weight
+TERMS = 64  # terms that get a weight
 GRADES = 3  # severities above 0
 
 
@@ -60,7 +60,7 @@ def telling_terms(texts: list[np.ndarray], toxic: np.ndarray, most: int = TERMS)
 
 
 def fit_ordinal(present: np.ndarray, grade: np.ndarray, terms: np.ndarray, grades: int,
-                steps: int = 300, shrink: float = 1e-3) -> OrdinalModel:
+                steps: int = 300, shrink: float = 1e-4) -> OrdinalModel:
     """Cumulative-link fit of ``grade`` (0 to ``grades``) on the terms ``present``, by gradient steps (Adam)."""
     reached = (grade[:, None] > np.arange(grades)[None]).astype(np.float32)
     share = np.clip(reached.mean(0), 1e-4, 1 - 1e-4)
