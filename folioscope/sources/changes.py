@@ -1,0 +1,68 @@
+"""Tables that a stream keeps as a log of changes.
+
+Every micro-batch appends the rows it changed, and a read combines them into
+the current ones (for example the latest per key). Nothing is overwritten or
+removed: a batch that was stopped half-way and runs again appends its rows
+once more, which the combination must not mind. The work of a batch follows
+its own size, not that of the table.
+
+So that reads stay cheap, the log is now and then folded into a new
+generation, a folder of its own. Folds come at batch 64, 128, 256 and so on,
+so all folds together write about as much as the batches do. Older generations
+are no longer read; they can be deleted when no reader uses them.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from folioscope.sources.tables import file_system, table_exists
+
+FIRST_FOLD = 64
+
+
+def _generation(spark: SparkSession, path: str) -> int:
+    """Number of the newest generation; 0 before the first fold."""
+    if not table_exists(spark, path):
+        return 0
+    fs, folder = file_system(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return max((int(name[4:]) for name in names if name.startswith("gen-")), default=0)
+
+
+def read_changes(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows logged at ``path`` since the last fold, and those it left."""
+    folder = f"{path}/gen-{_generation(spark, path)}"
+    if table_exists(spark, folder):
+        return spark.read.schema(schema).parquet(folder)
+    return spark.createDataFrame([], schema)
+
+
+def append_changes(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Log ``rows`` at ``path``."""
+    folder = f"{path}/gen-{_generation(rows.sparkSession, path)}"
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
+
+
+def fold_changes(spark: SparkSession, path: str, schema: str, batch_id: int,
+                 combine: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()) -> None:
+    """Fold the log at ``path`` with ``combine`` when it is the turn of batch ``batch_id``.
+
+    The new generation is written aside and takes its name when it is whole,
+    so a fold that was stopped leaves the log as it was.
+    """
+    if batch_id < FIRST_FOLD or batch_id & (batch_id - 1) or not table_exists(spark, path):
+        return
+    aside, number = f"{path}/fold-{uuid.uuid4().hex}", _generation(spark, path) + 1
+    rows = combine(read_changes(spark, path, schema))
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.partitionBy(*partition_by).parquet(aside)
+    fs, source = file_system(spark, aside)
+    if not fs.rename(source, file_system(spark, f"{path}/gen-{number}")[1]):
+        raise OSError(f"cannot name the folded table {path}/gen-{number}")

@@ -29,24 +29,25 @@ from folioscope.operators.state import latest_value
 BUCKET = "_bucket"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     fs.delete(p, True)
 
 
@@ -145,7 +146,7 @@ def _write_partitions(rows: DataFrame, path: str, partition: str) -> None:
 
 
 def _has_partitions(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return any(st.isDirectory() for st in fs.listStatus(p))
 
 

@@ -9,7 +9,7 @@ nothing, and no unbounded de-duplication state is kept in memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioscope.functions.columns import utc_date
@@ -17,9 +17,9 @@ from folioscope.plans import events as event_jobs
 from folioscope.plans import pages as page_jobs
 from folioscope.plans import settings as settings_jobs
 from folioscope.sources import read_table
+from folioscope.sources.changes import append_changes, fold_changes, read_changes
 from folioscope.sources.store import job_dir
-from folioscope.sources.tables import (BUCKET, append_new, key_bucket, read_stored,
-                                       table_exists, upsert)
+from folioscope.sources.tables import append_new, read_stored, table_exists
 from folioscope.streaming.runner import cached, file_stream, run
 
 BAND_KEY = ["page_id", "viewport_w", "section_pos"]
@@ -35,10 +35,9 @@ SECTION_SINK_SCHEMA = ("event_id long, page_id long, viewport_w int, scroll_y do
 NAV_SINK_SCHEMA = ("event_id long, page_id long, link_pos int, href string, section_id string, "
                    "event_date date")
 LINKS_SCHEMA = "page_id long, section_id string, link_pos int, href string, n_matches long"
-HITS_SCHEMA = ("page_id long, viewport_w int, section_pos int, section_id string, event_id long, "
-               "visitor_id long, _bucket int")
+SEEN_SCHEMA = "event_id long, batch long, event_date date"
 COUNTS_SCHEMA = ("page_id long, viewport_w int, section_pos int, section_id string, "
-                 "n_events long, n_visitors long, _bucket int")
+                 "visitor_id long, batch long, n_events long")
 
 
 # ------------------------------------------------------------ clean log
@@ -158,36 +157,41 @@ def scroll_active_nav_link_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 # ------------------------------------------------------------- band counts
 
+def _visitor_counts(rows: DataFrame, batch: Column) -> DataFrame:
+    """Events per band, visitor and ``batch``; a batch that ran twice counts once."""
+    once = rows.groupBy(*BAND_KEY, "visitor_id", "batch").agg(
+        F.first("section_id").alias("section_id"), F.max("n_events").alias("n_events"))
+    return once.groupBy(*BAND_KEY, "visitor_id", batch.alias("batch")).agg(
+        F.first("section_id").alias("section_id"), F.sum("n_events").alias("n_events"))
+
+
 def run_scroll_counts(spark: SparkSession, source_dir: str, store: str, layouts: DataFrame,
                       glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Keep per-band scroll event and visitor counts up to date.
 
-    Matches are kept in a hit table bucketed by band (copies of an event hit
-    the same bands, so a redelivery is found in its own buckets). After each
-    micro-batch the counts of the touched buckets are recounted from the
-    hits and upserted; counts only grow, so the merge keeps the maximum.
+    Each micro-batch logs how many events of every visitor it adds to a band.
+    Events that an earlier batch has seen are left out, reading only the
+    client days of the new ones. Rows carry their batch: one that is run again
+    leaves out the same events and logs the same counts, which count once.
     """
     bands = event_jobs.section_bands(layouts).persist()
-    hits_path, counts_path = f"{store}/_hits", f"{store}/sink"
-
-    def on_batch(df: DataFrame, _: int) -> None:
-        s = df.sparkSession
-        scrolls = event_jobs.distinct_events(df.where(F.col("kind") == "scroll"))
-        hits = (event_jobs.active_sections(scrolls, bands, extra=("visitor_id",))
-                .where(F.col("section_pos").isNotNull())
-                .select(*BAND_KEY, "section_id", "event_id", "visitor_id")
-                .withColumn(BUCKET, key_bucket(BAND_KEY, 64)))
-        append_new(s, hits, hits_path, ["event_id", *BAND_KEY], partition_by=[BUCKET])
-        touched = F.broadcast(hits.select(BUCKET).distinct())
-        counts = (s.read.schema(HITS_SCHEMA).parquet(hits_path).join(touched, BUCKET, "left_semi")
-                  .groupBy(*BAND_KEY)
-                  .agg(F.first("section_id").alias("section_id"),
-                       F.count(F.lit(1)).alias("n_events"),
-                       F.count_distinct("visitor_id").alias("n_visitors")))
-        upsert(s, counts, counts_path, BAND_KEY,
-               lambda d: d.groupBy(*BAND_KEY).agg(
-                   F.first("section_id").alias("section_id"), F.max("n_events").alias("n_events"),
-                   F.max("n_visitors").alias("n_visitors"), F.first(BUCKET).alias(BUCKET)))
+    seen_path, counts_path = f"{store}/_seen", f"{store}/sink"
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        s, number = df.sparkSession, F.lit(batch_id).cast("long")
+        older = F.when(F.col("batch") < batch_id, F.lit(-1)).otherwise(F.col("batch")).cast("long")
+        fold_changes(s, counts_path, COUNTS_SCHEMA, batch_id, lambda rows: _visitor_counts(rows, older))
+        scrolls = event_jobs.distinct_events(df.where(F.col("kind") == "scroll")).withColumn(
+            "event_date", F.coalesce(utc_date("client_ts"), F.lit("1970-01-01").cast("date")))
+        days = F.broadcast(scrolls.select("event_date").distinct())  # a bounded set
+        seen = (read_changes(s, seen_path, SEEN_SCHEMA).where(F.col("batch") < batch_id)
+                .join(days, "event_date", "left_semi"))
+        new = scrolls.join(seen, ["event_date", "event_id"], "left_anti")
+        counts = (event_jobs.active_sections(new, bands, extra=("visitor_id",))
+                  .where(F.col("section_pos").isNotNull()).groupBy(*BAND_KEY, "visitor_id")
+                  .agg(F.first("section_id").alias("section_id"), F.count("*").alias("n_events")))
+        append_changes(counts.withColumn("batch", number), counts_path)
+        append_changes(new.select("event_id", number.alias("batch"), "event_date"), seen_path, ["event_date"])
 
     try:
         stream = file_stream(spark, source_dir, "ui_events", glob, max_files_per_trigger)
@@ -199,9 +203,10 @@ def run_scroll_counts(spark: SparkSession, source_dir: str, store: str, layouts:
 def read_scroll_counts(spark: SparkSession, store: str,
                        layouts: DataFrame | None = None) -> DataFrame:
     """Counts of the bands seen so far; with ``layouts``, unseen bands show zeros."""
-    counts = (read_stored(spark, f"{store}/sink", COUNTS_SCHEMA)
-              .select(*BAND_KEY, "section_id", F.col("n_events").cast("long"),
-                      F.col("n_visitors").cast("long")))
+    visitors = _visitor_counts(read_changes(spark, f"{store}/sink", COUNTS_SCHEMA), F.lit(0))
+    counts = visitors.groupBy(*BAND_KEY).agg(
+        F.first("section_id").alias("section_id"), F.sum("n_events").alias("n_events"),
+        F.count("visitor_id").alias("n_visitors"))
     if layouts is None:
         return counts
     bands = event_jobs.band_keys(layouts).select(*BAND_KEY, "section_id")

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from folioscope.plans import events, pages, settings, shared, visits
-from folioscope.sources import read_table
+from folioscope.sources import changes, read_table
 from folioscope.sources.tables import read_stored
 from folioscope.sources.schemas import BY_NAME
 from folioscope.streaming import events as stream_events
@@ -83,7 +83,7 @@ def test_saved_settings_stream_any_order(spark, con):
     store = _run_in_two_phases("storage_writes", None,
                                lambda src, st: stream_state.run_saved_settings(
                                    spark, src, st, max_files_per_trigger=1), seed=11)
-    assert_same(settings.read_settings(spark, f"{store}/sink"), con, settings.SAVED_SETTINGS_SQL)
+    assert_same(stream_state.read_saved_settings(spark, store), con, settings.SAVED_SETTINGS_SQL)
 
 
 def test_latest_event_stream_reversed(spark, con):
@@ -171,3 +171,50 @@ def test_open_dialogs_stream_takes_any_index(spark):
     spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in rows], schema).write.parquet(f"{folder}/t")
     stream_state.run_open_service_dialogs(spark, f"{folder}/t", store)
     assert {r.dialog_index for r in stream_state.read_open_service_dialogs(spark, store).collect()} == {0, -1}
+
+
+@pytest.mark.parametrize("job", ["latest values", "theme", "counts"])
+def test_a_batch_stopped_half_way_is_made_good(spark, con, job, monkeypatch):
+    """The second batch fails after a part of its rows is written, and runs again later."""
+    layouts = read_table(spark, data_dir(SF), "section_layouts")
+    module, table, runner = {
+        "latest values": (stream_state, "storage_writes", stream_state.run_latest_storage_values),
+        "theme": (stream_state, "ui_events", stream_state.run_theme_toggle_state),
+        "counts": (stream_events, "ui_events", lambda *a, **k: stream_events.run_scroll_counts(*a, layouts, **k)),
+    }[job]
+    append, calls = module.append_changes, []
+
+    def failing(rows, path, *rest):
+        calls.append(path)
+        if len(calls) == 3:
+            append(rows.where("visitor_id % 2 = 0") if "visitor_id" in rows.columns else rows, path, *rest)
+            raise RuntimeError("stopped for the test")
+        append(rows, path, *rest)
+
+    incoming, store = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    rows = pq.read_table(os.path.join(data_dir(SF), f"{table}.parquet"))
+    _arrive(_write_parts(rows, None, 4, None, seed=2), incoming, 0, 4)
+    monkeypatch.setattr(module, "append_changes", failing)
+    with pytest.raises(Exception, match="stopped for the test"):
+        runner(spark, incoming, store, max_files_per_trigger=1)
+    monkeypatch.setattr(module, "append_changes", append)
+    runner(spark, incoming, store, max_files_per_trigger=1)
+    read, sql = {
+        "latest values": (stream_state.read_latest_storage_values, settings.LATEST_VALUES_SQL),
+        "theme": (stream_state.read_theme_toggle_state, visits.THEME_TOGGLE_SQL),
+        "counts": (lambda *a: stream_events.read_scroll_counts(*a, layouts), events.SCROLL_COUNTS_SQL),
+    }[job]
+    assert_same(read(spark, store), con, sql)
+
+
+def test_folded_logs_give_the_same_result(spark, con, monkeypatch):
+    """Folds from the second batch on, as a long-running stream has them."""
+    monkeypatch.setattr(changes, "FIRST_FOLD", 1)
+    layouts = read_table(spark, data_dir(SF), "section_layouts")
+    store = _run_in_two_phases("ui_events", None, lambda src, st: stream_state.run_theme_toggle_state(
+        spark, src, st, max_files_per_trigger=1), seed=6)
+    assert_same(stream_state.read_theme_toggle_state(spark, store), con, visits.THEME_TOGGLE_SQL)
+    assert os.path.isdir(f"{store}/sink/gen-2")
+    store = _run_in_two_phases("ui_events", None, lambda src, st: stream_events.run_scroll_counts(
+        spark, src, st, layouts, max_files_per_trigger=1), seed=6)
+    assert_same(stream_events.read_scroll_counts(spark, store, layouts), con, events.SCROLL_COUNTS_SQL)
