@@ -106,7 +106,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
             .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("pos")).alias("dropped")))
     n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
     rest = let(_lines(F.col("text")), lambda all_lines: F.array_join(_without(all_lines, F.col("dropped")), "\n"))
-    return (docs.withColumn("version", version).join(goes, ["doc_id", "version"], "left")
+    # The list of dropped lines grows with the corpus, so it is never broadcast.
+    return (docs.withColumn("version", version).join(goes.hint("merge"), ["doc_id", "version"], "left")
             .select("doc_id", n_lines.cast("long").alias("n_lines"),
                     F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
                     F.when(F.col("dropped").isNull(), F.col("text")).otherwise(rest).alias("text"), *keep))
