@@ -46,7 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents of each source towards its target weight; some are repeated, some left out."""
     copies = source_mix.mix_sources(docs).select(
         F.col("doc_id").alias("id"), "version", "copies").dropDuplicates(["id", "version"]).where("copies > 0")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("id")) & (F.xxhash64(docs["text"]) == F.col("version")))
+    # A row for each document: never broadcast.
+    taken = docs.join(copies.hint("merge"), docs["doc_id"].eqNullSafe(F.col("id")) & (F.xxhash64(docs["text"]) == F.col("version")))
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*COLUMNS)
 
 

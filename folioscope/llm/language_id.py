@@ -21,6 +21,7 @@ from folioscope.llm.common import read_documents
 
 UNDETERMINED = "und"
 DIMENSIONS = 1024
+PIECE = 128  # texts profiled at a time
 LETTERS = 128  # code points share 127 letter vectors by remainder; 0 is the word boundary
 
 
@@ -67,10 +68,10 @@ def profiles(texts: list[str | None]) -> np.ndarray:
     return out
 
 
-def _in_pieces(batches: Iterator[pa.RecordBatch], rows: int = 128) -> Iterator[pa.RecordBatch]:
+def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+        for at in range(0, batch.num_rows, PIECE):
+            yield batch.slice(at, PIECE)
 
 
 def fit_prototypes(labelled: DataFrame, per_language: int = 2000) -> dict[str, np.ndarray]:
@@ -114,21 +115,25 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], keep: t
     """
     names = np.array([*prototypes, UNDETERMINED], object)
     table = np.stack([*prototypes.values(), np.zeros(DIMENSIONS, np.float32)])
-    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_pieces(batches):
-            vectors = profiles(batch.column("_text").to_pylist())
+    # Only texts go to Python and only verdicts come back; the columns to keep stay with Spark.
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        preds, scores = [], []
+        for at in range(0, len(texts), PIECE):
+            vectors = profiles(texts.slice(at, PIECE).to_pylist())
             cosines = vectors @ table.T
             cosines[:, -1] = -2
             best = cosines.argmax(1)
             best[~vectors.any(1) | (len(names) == 1)] = len(names) - 1
             score = np.where(best == len(names) - 1, 0, cosines[np.arange(len(best)), best])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(names[best].tolist(), pa.string()),
-                 pa.array(np.clip(score, 0, 1).astype(float))], names=schema.names)
+            preds += names[best].tolist()
+            scores += np.clip(score, 0, 1).tolist()
+        return pa.StructArray.from_arrays([pa.array(preds, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(predict, schema)
+    # Marked so that a filter on the verdict does not make Spark predict twice.
+    found = docs.select(*keep, predict.asNondeterministic()(F.col("text").cast("string")).alias("_found"))
+    return found.select(*keep, "_found.lang_pred", "_found.score")
 
 
 def is_held_out() -> Column:
