@@ -124,10 +124,11 @@ def sanitise(docs: DataFrame) -> DataFrame:
     spans = found.select("doc_id", "version", "base").dropDuplicates(["doc_id", "version"]).join(to_hide, ["doc_id", "version"], "left")
     same = docs["doc_id"].eqNullSafe(spans["doc_id"]) & (docs["version"] == spans["version"])
     none = F.array().cast(SPANS)
+    # Spans grow with the corpus: never broadcast.
     # Terms are letters, digits and underscores only: safe inside a pattern.
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}_])(?:"), F.col("terms"), F.lit(r")(?![\p{L}\p{N}_])"))
     extra = F.when(F.col("terms").isNull(), none).otherwise(spans_of(F.col("text"), pattern, "term", len(KINDS)))
-    out = docs.join(spans, same, "left").select(docs["doc_id"], "text", F.coalesce("base", none).alias("base"), extra.alias("extra"))
+    out = docs.join(spans.hint("merge"), same, "left").select(docs["doc_id"], "text", F.coalesce("base", none).alias("base"), extra.alias("extra"))
     out = out.withColumn("spans", F.sort_array(F.concat("base", "extra")))
     return out.select("doc_id", "base", "spans", _redacted(F.col("text"), F.col("spans")).alias("text"))
 
