@@ -52,8 +52,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the tokenised documents into training sequences; one row per piece."""
-    return packing.packed_report(docs)
+    """Pack the tokenised documents into training sequences; one row per piece, with its token ids."""
+    return packing.packed_sequences(docs)
 
 
 STAGES = [

@@ -228,7 +228,12 @@ def pack_training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: s
 
 
 def packed_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``packed_sequences`` with a checksum in place of their ids."""
+    return packed_sequences(docs, tokenizer_dir).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def packed_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``pack_documents`` with the library's tokenizer, found in ``tokenizer_dir`` or TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    pieces = pack_documents(docs, os.path.join(folder, "word_bpe_49k.json"), end_id=2)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
-                         "doc_tokens", "sequence_id", "offset")
+    return pack_documents(docs, os.path.join(folder, "word_bpe_49k.json"), end_id=2)

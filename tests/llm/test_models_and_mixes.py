@@ -113,7 +113,9 @@ def test_pipeline_stages_on_small_and_empty_tables(spark, tmp_path):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     for name, data in (("some", rows), ("none", [])):
         spark.createDataFrame(data, schema).write.parquet(f"{tmp_path}/{name}/documents.parquet")
-    packed = {r.doc_id for r in corpus_pipeline.run(spark, f"{tmp_path}/some").collect()}
+    pieces = corpus_pipeline.run(spark, f"{tmp_path}/some").collect()
+    assert all(len(r.ids) == 4 * r.length for r in pieces)
+    packed = {r.doc_id for r in pieces}
     # 100 is what remains of 5 once the shared line is gone; 101 and 102 have no language.
     assert packed <= set(range(40)) and len(packed) > 20
     assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
