@@ -1,10 +1,10 @@
 """Personal data, and the terms that give it away.
 
 Four kinds of personal data are found by pattern. Other words can disclose
-them too: a word that stands next to one phone number again and again, and
-nowhere else, names its owner as well as the number does. How much of an
-entity's information a term carries is estimated from the corpus: the
-pointwise mutual information of the two, as a share of the entity's own
+them too: a word that stands in the texts with one phone number again and
+again, and hardly elsewhere, names its owner as well as the number does. How
+much of an entity's information a term carries is estimated from the corpus:
+the pointwise mutual information of the two, as a share of the entity's own
 information content. Terms above a threshold are removed as well.
 """
 
@@ -23,10 +23,12 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
-TERM = r"(?<![\p{L}\p{N}_])\p{L}[\p{L}\p{N}_]{3,}+"
-NEARBY = 60  # characters before and after an entity in which terms count as its company
-CONTEXTS = 4  # different surroundings in which term and entity must meet
+HAN = r"\p{IsHan}"
+LETTER = r"[\p{L}\p{N}_&&[^\p{IsHan}]]"  # of a word between spaces or marks
+TERM = rf"(?<!{LETTER})[\p{{L}}&&[^\p{{IsHan}}]]{LETTER}*+"
+CONTEXTS = 4  # different texts in which term and entity must meet
 DISCLOSED = 0.9  # share of an entity's information that a term may not reach
+SLOTS = 1 << 18  # of the sieve that keeps most rows out of a join
 
 
 def _digits(found: Column) -> Column:
@@ -71,33 +73,57 @@ def personal_data(text: Column) -> Column:
     return F.sort_array(F.concat(*[of_kind(rank, *kind) for rank, kind in enumerate(KINDS)]))
 
 
+def terms_of(text: Column) -> Column:
+    """Distinct terms of ``text`` in lower case.
+
+    Chinese is written without spaces: every two and three characters in a row are a term.
+    """
+    found = lambda pattern, group: F.regexp_extract_all(F.lower(text), F.lit(pattern), F.lit(group))
+    runs = F.when(text.rlike(HAN), F.concat(*[found(f"(?=({HAN}{{{n}}}))", 1) for n in (2, 3)])).otherwise(F.array().cast("array<string>"))
+    return F.array_distinct(F.concat(found(TERM, 0), runs))
+
+
+def _sieved(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not among ``keys``; none of the others is lost."""
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
+    # At most SLOTS numbers, however many keys there are.
+    return rows.withColumn("slot", slot).join(F.broadcast(keys.select(slot.alias("slot")).distinct()), "slot", "left_semi").drop("slot")
+
+
 def disclosing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
     """Terms that give an entity away: ``entity``, ``term``, ``disclosed``.
 
-    ``entities`` has an ``entity`` and the text ``around`` it, a row for each
-    place; ``docs`` is the whole corpus. Equal surroundings count once, so
-    that copies of one text are no evidence.
+    ``docs`` is the whole corpus (``version``, ``text``), ``entities`` its texts
+    with personal data: ``version``, the ``entities`` and the other ``terms`` in
+    it. Equal texts share their ``version`` and count once, so that copies are
+    no evidence.
     """
-    contexts = entities.distinct()
-    n_entity = contexts.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= CONTEXTS)
-    met = (contexts.join(n_entity, "entity")
-           .select("entity", "n_entity", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("around"), F.lit(TERM), F.lit(0)))).alias("term"))
-           .groupBy("entity", "n_entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= CONTEXTS))
-    terms = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    n_term = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-    n_docs = F.greatest(F.lit(docs.count()), F.col("n_entity") + 1)
+    met = entities.select("version", F.explode("entities").alias("entity")).distinct()
+    n_entity = met.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= CONTEXTS)
+    known = met.join(n_entity, "entity")
+    terms = _sieved(entities.select("version", "terms"), known, "version").dropDuplicates(["version"])
+    both = (known.join(terms, "version").select("entity", "n_entity", F.explode("terms").alias("term"))
+            .groupBy("entity", "n_entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= CONTEXTS))
+    copies = docs.groupBy("version").agg((F.count("*") - 1).alias("more")).where("more > 0")
+    copied = _sieved(docs.select("version", "text"), copies, "version").groupBy("version").agg(
+        F.first("text").alias("text"), (F.count("*") - 1).alias("more")).where("more > 0")
+    # Every row counts, then copies are taken off again: only copied texts have to move.
+    counted = docs.select(F.explode(terms_of(F.col("text"))).alias("term"), F.lit(1).cast("long").alias("n")).union(
+        copied.select(F.explode(terms_of(F.col("text"))), -F.col("more")))
+    n_term = counted.groupBy("term").agg(F.sum("n").alias("n_term"))
+    n_docs = F.greatest(F.lit(docs.select("version").distinct().count()), F.col("n_entity") + 1)
     by_chance = F.greatest("n_term", "n_both") * F.col("n_entity") / n_docs
     share = F.log(F.col("n_both") / by_chance) / F.log(n_docs / F.col("n_entity"))
-    return (met.join(n_term, "term").select("entity", "term", share.alias("disclosed"))
+    return (both.join(n_term, "term").select("entity", "term", share.alias("disclosed"))
             .where(F.col("disclosed") >= DISCLOSED))
 
 
-def _redacted(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets; a span inside another one goes with it."""
+def _redacted(text: Column, spans: Column, mark=lambda kind: F.concat(F.lit("["), kind, F.lit("]"))) -> Column:
+    """``text`` with each span replaced by a mark, its kind in brackets; a span inside another one goes with it."""
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     step = lambda state, s: F.when(s["end"] <= state["at"], state).otherwise(F.struct(
         s["end"].alias("at"), F.concat(state["out"], F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0))),
-                                       F.lit("["), s["kind"], F.lit("]")).alias("out")))
+                                       mark(s["kind"])).alias("out")))
     return F.aggregate(spans, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
 
 
@@ -113,19 +139,19 @@ def sanitise(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", whole_text().alias("text")).withColumn("version", F.xxhash64("text"))
     found = stored(docs.where(F.col("text").rlike("[0-9@]")).select(
         "doc_id", "version", "text", personal_data(F.col("text")).alias("base")).where(F.size("base") > 0)
-        .select("doc_id", "version", "base", F.transform("base", lambda s: F.struct(
-            F.lower(s["found"]).alias("entity"),
-            F.concat_ws(" ", F.substring(F.col("text"), F.greatest(s["start"] - NEARBY, F.lit(0)) + 1, F.least(s["start"], F.lit(NEARBY))),
-                        F.substring(F.col("text"), s["end"] + 1, F.lit(NEARBY))).alias("around"))).alias("met")), f"{folder}/found")
-    met = found.select("doc_id", "version", F.explode("met").alias("m")).select("doc_id", "version", "m.*")
-    telling = stored(disclosing_terms(docs, met.select("entity", "around")), f"{folder}/terms")
-    to_hide = (met.select("doc_id", "version", "entity").distinct().join(telling, "entity")
-               .groupBy("doc_id", "version").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("terms")))
-    spans = found.select("doc_id", "version", "base").dropDuplicates(["doc_id", "version"]).join(to_hide, ["doc_id", "version"], "left")
+        .select("doc_id", "version", "base", F.array_distinct(F.transform("base", lambda s: F.lower(s["found"]))).alias("entities"),
+                _redacted(F.col("text"), F.col("base"), lambda kind: F.lit(" ")).alias("rest"))
+        .select("doc_id", "version", "base", "entities", terms_of(F.col("rest")).alias("terms")), f"{folder}/found")
+    telling = stored(disclosing_terms(docs, found), f"{folder}/terms")
+    spans = (found.select("doc_id", "version", "base", F.lit(None).cast("string").alias("term"))
+             .union(found.select("doc_id", "version", F.explode("entities").alias("entity")).join(telling, "entity").select("doc_id", "version", F.lit(None).cast(SPANS), "term"))
+             .groupBy("doc_id", "version").agg(F.first("base", True).alias("base"), F.collect_set("term").alias("terms"))
+             # The longer of two terms that begin alike comes first.
+             .withColumn("terms", F.when(F.size("terms") > 0, F.array_join(F.sort_array("terms", False), "|"))))
     same = docs["doc_id"].eqNullSafe(spans["doc_id"]) & (docs["version"] == spans["version"])
     none = F.array().cast(SPANS)
     # Terms are letters, digits and underscores only: safe inside a pattern.
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}_])(?:"), F.col("terms"), F.lit(r")(?![\p{L}\p{N}_])"))
+    pattern = F.concat(F.lit(rf"(?iu)(?:(?={HAN})|(?<!{LETTER}))(?:"), F.col("terms"), F.lit(rf")(?:(?<={HAN})|(?!{LETTER}))"))
     extra = F.when(F.col("terms").isNull(), none).otherwise(spans_of(F.col("text"), pattern, "term", len(KINDS)))
     # Spans grow with the corpus: never broadcast.
     out = docs.join(spans.hint("merge"), same, "left").select(docs["doc_id"], "text", F.coalesce("base", none).alias("base"), extra.alias("extra"))

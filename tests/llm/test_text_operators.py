@@ -141,12 +141,25 @@ def test_personal_data_spans(spark, text, want):
 
 def test_a_term_that_only_goes_with_one_number_is_removed(spark):
     near = [f"{a} calls Zebulon at +1 555 010 9999 about {a}" for a in ("rain", "snow", "wind", "hail", "heat", "mist")]
-    other = [f"calls about the weather number {i}" for i in range(60)]
+    other = [f"calls about the weather at number {i}" for i in range(60)]
     found = pii.sanitise(spark.createDataFrame(list(enumerate(near + other)), "doc_id long, text string")).collect()
     assert {r.doc_id: [s.found for s in r.spans if s.kind == "term"] for r in found} == {
         i: ["Zebulon"] * (i < len(near)) for i in range(len(near + other))}
 
 
+@pytest.mark.parametrize("name", ["Li", "王小明"])
+def test_a_telling_name_is_removed_however_far_from_the_number(spark, name):
+    # Invented letters: the name in the greeting and the number far below.
+    words = [f"word{i}" for i in range(30)]
+    letter = lambda i, end: f"dear {name}, " + " ".join(words[i % 7:] + words) + f" {end}"
+    texts = [letter(i, "+1 555 010 9999") for i in range(6)]
+    texts += [f"dear all, {i} " + " ".join(words) for i in range(300)] + [f"dear all, 0 {' '.join(words)}"] * 5
+    found = pii.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if any(s.found == name for s in r.spans)} == set(range(6))
+    assert all(name not in r.text for r in found)
+    assert {s.found for r in found for s in r.spans if s.kind == "term"} == {name}
+
+
 def test_fingerprints_of_texts_and_edits(docs, texts, empty):
     found = {r.doc_id: r for r in fingerprints.compare_with_edits(docs).collect()}
     order = [(i, t or "") for i, t in reversed(texts)]
