@@ -5,7 +5,8 @@ them too: a word that stands in the texts with one phone number again and
 again, and hardly elsewhere, names its owner as well as the number does. How
 much of an entity's information a term carries is estimated from the corpus:
 the pointwise mutual information of the two, as a share of the entity's own
-information content. Terms above a threshold are removed as well.
+information content. Terms above a threshold are removed from all texts, above
+all from those without the number, where nothing else gives its owner away.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ TERM = rf"(?<!{LETTER})[\p{{L}}&&[^\p{{IsHan}}]]{LETTER}*+"
 CONTEXTS = 4  # different texts in which term and entity must meet
 DISCLOSED = 0.9  # share of an entity's information that a term may not reach
 SLOTS = 1 << 18  # of the sieve that keeps most rows out of a join
+PARTS = 16  # that the rows of one term are split into
 
 
 def _digits(found: Column) -> Column:
@@ -118,6 +120,15 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
             .where(F.col("disclosed") >= DISCLOSED))
 
 
+def places_of(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``doc_id``, ``version`` and ``term`` for every document that holds one of ``terms``."""
+    terms = terms.select("term").distinct()
+    held = _sieved(docs.select("doc_id", "version", F.explode(terms_of(F.col("text"))).alias("term")), terms, "term")
+    part = F.pmod(F.xxhash64("doc_id", "version"), F.lit(PARTS)).cast("int")
+    return held.withColumn("part", part).join(
+        terms.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["term", "part"]).select("doc_id", "version", "term")
+
+
 def _redacted(text: Column, spans: Column, mark=lambda kind: F.concat(F.lit("["), kind, F.lit("]"))) -> Column:
     """``text`` with each span replaced by a mark, its kind in brackets; a span inside another one goes with it."""
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
@@ -144,7 +155,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
         .select("doc_id", "version", "base", "entities", terms_of(F.col("rest")).alias("terms")), f"{folder}/found")
     telling = stored(disclosing_terms(docs, found), f"{folder}/terms")
     spans = (found.select("doc_id", "version", "base", F.lit(None).cast("string").alias("term"))
-             .union(found.select("doc_id", "version", F.explode("entities").alias("entity")).join(telling, "entity").select("doc_id", "version", F.lit(None).cast(SPANS), "term"))
+             .union(places_of(docs, telling).select("doc_id", "version", F.lit(None).cast(SPANS), "term"))
              .groupBy("doc_id", "version").agg(F.first("base", True).alias("base"), F.collect_set("term").alias("terms"))
              # The longer of two terms that begin alike comes first.
              .withColumn("terms", F.when(F.size("terms") > 0, F.array_join(F.sort_array("terms", False), "|"))))

@@ -148,14 +148,14 @@ def test_a_term_that_only_goes_with_one_number_is_removed(spark):
 
 
 @pytest.mark.parametrize("name", ["Li", "王小明"])
-def test_a_telling_name_is_removed_however_far_from_the_number(spark, name):
-    # Invented letters: the name in the greeting and the number far below.
+def test_a_telling_name_is_removed_wherever_it_stands(spark, name):
+    # Invented letters: the name in the greeting, the number far below, and one letter without the number.
     words = [f"word{i}" for i in range(30)]
     letter = lambda i, end: f"dear {name}, " + " ".join(words[i % 7:] + words) + f" {end}"
-    texts = [letter(i, "+1 555 010 9999") for i in range(6)]
+    texts = [letter(i, "+1 555 010 9999") for i in range(6)] + [letter(6, "bye")]
     texts += [f"dear all, {i} " + " ".join(words) for i in range(300)] + [f"dear all, 0 {' '.join(words)}"] * 5
     found = pii.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r.doc_id for r in found if any(s.found == name for s in r.spans)} == set(range(6))
+    assert {r.doc_id for r in found if any(s.found == name for s in r.spans)} == set(range(7))
     assert all(name not in r.text for r in found)
     assert {s.found for r in found for s in r.spans if s.kind == "term"} == {name}
 
