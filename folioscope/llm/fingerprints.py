@@ -3,8 +3,8 @@
 A window of SPAN characters is an anchor when the smallest hash among its
 PART-character pieces stands at one of its two ends. That depends on the window
 alone, so a passage has the same anchors in whatever text it stands. The
-fingerprint of a text holds the KEEP smallest anchor hashes, a sample that
-serves to estimate how alike two texts' anchors are.
+fingerprint of a text holds all its anchors with their positions, so that even a
+short passage shared by long texts is found, and where it stands in each.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from folioscope.llm.common import read_documents
 from folioscope.llm.hashing import mix
 
 SPAN, PART = 12, 5
-KEEP = 128
+BATCH_BYTES = 8 << 20  # of results that a task holds before it passes them on
 
 
 def anchors(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,18 +53,18 @@ def anchors(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, (mix(code) >> np.uint64(32)).astype(np.uint32)
 
 
-def fingerprint(text: str) -> np.ndarray:
-    return np.unique(anchors(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32))[1])[:KEEP]
+def fingerprint(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of all anchors of ``text``, in its order."""
+    return anchors(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32))
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of anchors that two texts have in common, 0 to 1; two empty texts are alike."""
+    """Share of different anchor hashes that two texts have in common, 0 to 1; two empty texts are alike."""
+    a, b = np.unique(a), np.unique(b)
     if not len(a) and not len(b):
         return 1.0
-    union = np.union1d(a, b)
-    if max(len(a), len(b)) == KEEP:
-        union = union[:KEEP]
-    return float(np.isin(np.intersect1d(a, b), union).sum() / len(union))
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both / (len(a) + len(b) - both)
 
 
 def in_descending_order(docs: DataFrame, blocks: int) -> DataFrame:
@@ -102,7 +102,7 @@ def in_descending_order(docs: DataFrame, blocks: int) -> DataFrame:
 
 
 RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-          "near_edited double, near_next double")
+          "near_edited double, near_next double, positions string, edited_positions string")
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,10 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     next document in descending ``doc_id`` order (after the last one, the
     first). Columns: ``doc_id``, ``n_chars``, ``edited_sha256``,
     ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``,
-    the likeness to the edited text and to the next document.
+    the likeness to the edited text and to the next document, ``positions`` and
+    ``edited_positions``. Fingerprints are the hashes of all anchors in the
+    order of the text, positions the characters where they start; both are
+    little-endian 32-bit integers in base64.
     """
     return compare_with_edits(read_documents(spark, data_dir))
 
@@ -123,26 +126,36 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     ordered = in_descending_order(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), blocks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = lambda marks: base64.b64encode(marks.astype("<u4").tobytes()).decode()
+        encoded = lambda numbers: base64.b64encode(numbers.astype("<u4").tobytes()).decode()
         before = None  # block, doc_id, text and fingerprint of the row whose next document is awaited
+        rows, held = [], 0
+
+        def ready() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), (
+                pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64(), *[pa.string()] * 2))], names=[
+                "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+                "positions", "edited_positions"])
+
         for batch in batches:
-            rows = []
             columns = [batch.column(c).to_pylist() for c in ("_block", "_closing", "doc_id", "text")]
             for block, closing, doc_id, text in zip(*columns, strict=True):
                 if closing and (before is None or before[0] != block):
                     continue  # a repeated row of the document that closed this range
-                marks = fingerprint(text)
+                at, marks = fingerprint(text)
                 if before is not None and before[0] == block:
-                    _, own_id, own, own_marks = before
+                    _, own_id, own, own_at, own_marks = before
                     half = len(own) // 2
                     edited = own[:len(own) - half] + text[:half]
-                    edited_marks = fingerprint(edited)
+                    edited_at, edited_marks = fingerprint(edited)
                     rows.append((own_id, len(own), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
-                                 encoded(own_marks), encoded(edited_marks), likeness(own_marks, edited_marks), likeness(own_marks, marks)))
-                before = None if closing else (block, doc_id, text, marks)
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), (
-                    pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64()))], names=[
-                    "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+                                 encoded(own_marks), encoded(edited_marks), likeness(own_marks, edited_marks), likeness(own_marks, marks),
+                                 encoded(own_at), encoded(edited_at)))
+                    held += 11 * (len(own_marks) + len(edited_marks))
+                    if held > BATCH_BYTES:
+                        yield ready()
+                        rows, held = [], 0
+                before = None if closing else (block, doc_id, text, at, marks)
+        if rows:
+            yield ready()
 
     return ordered.select("_block", "_closing", F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, RESULT)

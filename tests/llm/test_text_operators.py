@@ -1,10 +1,12 @@
 """The text operators against plain versions, on rows built for these tests (personal data is invented)."""
 
+import base64
 import hashlib
 import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from folioscope.llm import fingerprints, license_scan, line_dedup, near_duplicates, pii, quality_rules
@@ -175,3 +177,15 @@ def test_fingerprints_of_texts_and_edits(docs, texts, empty):
         by_text[text or ""].add(found[i].fingerprint)
     assert all(len(prints) == 1 for prints in by_text.values())
     assert fingerprints.compare_with_edits(empty).count() == 0
+
+
+def test_a_short_passage_is_found_and_placed_in_long_texts(spark):
+    rng = random.Random(9)
+    invented = lambda n: "".join(rng.choice("abcdefghijklmnop ") for _ in range(n))
+    passage = invented(300)
+    texts = [invented(60_000) + passage + invented(40_000), invented(20_000) + passage + invented(80_000)]
+    found = fingerprints.compare_with_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    numbers = lambda column: np.frombuffer(base64.b64decode(column), "<u4").tolist()
+    a, b = [dict(zip(numbers(r.fingerprint), numbers(r.positions), strict=True)) for r in sorted(found, key=lambda r: r.doc_id)]
+    shifts = Counter(a[mark] - b[mark] for mark in a.keys() & b.keys())
+    assert shifts[40_000] > 40 and all(r.near_next > 0 for r in found)
