@@ -162,11 +162,11 @@ def _powers_of_two(sequence: list[tuple[int, int, int]]) -> Iterator[list[tuple[
 
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
-          "sequence_id long, offset long")
+          "sequence_id long, offset long, prompt_tokens long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(),
-                   block_tokens: int = 2_000_000) -> DataFrame:
+                   block_tokens: int = 2_000_000, prompt: str | None = None) -> DataFrame:
     """Pack all documents (``doc_id``, ``text``) into training sequences.
 
     Returns a row per piece: the document, the piece's ``start`` among the
@@ -175,46 +175,52 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits
     lies: ``sequence_id`` and ``offset``. A null or empty text is the closing
     token alone. Repeated rows are packed once each. ``block_tokens`` bounds
     what a task holds at a time.
+
+    ``prompt`` names a column with the text that ``text`` answers. Its tokens
+    come first and bear no loss: those before ``prompt_tokens`` in a document.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(tokenizer)
         number = TaskContext.get().partitionId() << 40
-        held: list[tuple[int, bytes, int, int]] = []  # document, ids still to place, tokens placed, tokens in all
+        held: list[tuple[int, bytes, int, int, int]] = []  # document, ids still to place, tokens placed, in all, of the prompt
 
         def placed(last: bool) -> Iterator[pa.RecordBatch]:
             nonlocal number, held
-            sizes = np.array([len(ids) // 4 for _, ids, _, _ in held], np.int64)
+            sizes = np.array([len(ids) // 4 for _, ids, *_ in held], np.int64)
+            no_loss = np.array([max(0, asked - before) for *_, before, _, asked in held], np.int64)
             done, rows = np.zeros(len(held), np.int64), []
-            for sequence in pack(sizes, np.zeros(len(held), np.int64), limits, last):
+            for sequence in pack(sizes, no_loss, limits, last):
                 offset = 0
                 for i, start, length in sequence:
-                    doc, ids, placed_before, total = held[i]
-                    rows.append((doc, placed_before + start, length, ids[4 * start:4 * (start + length)], total, number, offset))
+                    doc, ids, placed_before, total, asked = held[i]
+                    rows.append((doc, placed_before + start, length, ids[4 * start:4 * (start + length)], total, number, offset, asked))
                     offset += length
                     done[i] += length
                 number += 1
-            held = [(doc, ids[4 * n:], before + n, total)
-                    for (doc, ids, before, total), n in zip(held, done.tolist(), strict=True) if 4 * n < len(ids)]
+            held = [(doc, ids[4 * n:], before + n, total, asked)
+                    for (doc, ids, before, total, asked), n in zip(held, done.tolist(), strict=True) if 4 * n < len(ids)]
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, kind) for c, kind in zip(zip(*rows), (
-                        pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()))],
-                    names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+                        pa.int64(), pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 4))],
+                    names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "prompt_tokens"])
 
         waiting = 0
         for batch in batches:
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = words.ids(text.as_py() or "") + end
-                held.append((doc, ids, 0, len(ids) // 4))
+            for doc, asked, text in zip(batch.column("doc_id").to_pylist(), batch.column("prompt"), batch.column("text"), strict=True):
+                first = words.ids(asked.as_py() or "")
+                ids = first + words.ids(text.as_py() or "") + end
+                held.append((doc, ids, 0, len(ids) // 4, len(first) // 4))
                 waiting += len(ids) // 4
                 if waiting >= block_tokens:
                     yield from placed(False)
                     waiting = sum(len(h[1]) // 4 for h in held)
         yield from placed(True)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, PIECES)
+    asked = F.lit(None).cast("string") if prompt is None else F.col(prompt)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), asked.alias("prompt"), "text").mapInArrow(run, PIECES)
 
 
 def pack_training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -84,6 +84,24 @@ def test_packed_documents_hold_the_tokenizers_ids(spark):
     assert (rows.groupby("sequence_id")["length"].cumsum() - rows["length"] == rows["offset"]).all()
 
 
+def test_prompts_bear_no_loss_in_packed_sequences(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, rng = Tokenizer.from_file(path), random.Random(12)
+    # Invented questions and answers.
+    pairs = [(i, invented(rng, LETTERS["aa"], rng.randint(1, 60)), invented(rng, LETTERS["aa"], rng.randint(1, 40))) for i in range(80)]
+    docs = spark.createDataFrame([*pairs, (80, None, "only text")], "doc_id long, question string, text string").coalesce(1)
+    limits = packing.Limits(256, 16, 100)
+    rows = packing.pack_documents(docs, path, 2, limits, block_tokens=3000, prompt="question").toPandas()
+    asked = {i: len(whole.encode(q, add_special_tokens=False).ids) for i, q, _ in pairs} | {80: 0}
+    assert all(asked[r.doc_id] == r.prompt_tokens for r in rows.itertuples())
+    bearing = (rows["start"] + rows["length"] - rows[["start", "prompt_tokens"]].max(axis=1)).clip(lower=0)
+    sums = bearing.groupby(rows["sequence_id"]).sum()
+    assert sums.max() == limits.loss_tokens and rows.groupby("sequence_id")["length"].sum().max() <= limits.tokens
+    assert (rows.groupby("doc_id")["length"].sum() == rows.groupby("doc_id")["doc_tokens"].first()).all()
+
+
 def test_targets_stop_at_three_times_a_source():
     assert source_mix.source_targets({"a": 100, "b": 10, None: 10}) == {"a": 60, "b": 30, None: 30}
     assert source_mix.source_targets({"b": 60, "a": 60}) == {"a": 40, "b": 80}
