@@ -129,6 +129,17 @@ def test_licence_phrases_and_notices(docs, texts, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_licences_by_name_and_by_parts_of_their_text(spark):
+    part = lambda name, a, b: " ".join((license_scan.TEXTS / name).read_text().split()[a:b])
+    cases = [("CC BY-NC 4.0", "cc-by-nc"), ("see the Apache License, Version 2.0", "apache"), ("Licensed under the Apache License 2.0", "apache"),
+             ("MIT License", "mit"), (part("mit-text.txt", 60, 130), "mit-text"), (part("apache.txt", 700, 800), "apache"),
+             (part("bsd.txt", 90, 170), "bsd"), (part("mpl.txt", 900, 1000), "mpl"), (part("gpl.3.txt", 2000, 2100), "gpl"),
+             ("a licence of version 2 0 of the work", None), ("GNU license version 2 0", None)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {(r.doc_id, r.label) for r in license_scan.scan_licenses(docs).collect() if not r.exact}
+    assert found == {(i, label) for i, (_, label) in enumerate(cases) if label}
+
+
 @pytest.mark.parametrize("text, want", [
     ("x@y.co.m_z@q.w a@b a.b@c.d", ["email:0:8", "email:8:14", "email:19:26"]),
     ("1.2.3.4.5.6.7.8 999.1.1.1 01.002.3.4", ["ip:0:7", "ip:8:15", "ip:26:36"]),
