@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from folioscope.llm import hard_negatives
+from folioscope.llm import hard_negatives, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string"
 
@@ -62,3 +62,44 @@ def test_empty_vector_tables(spark):
     empty = table(spark, [])
     assert hard_negatives.mine_hard_negatives(empty, F.col("vec_id") % 100 == 0).collect() == []
     assert hard_negatives.mine_hard_negatives(table(spark, [(0, None, None)]), F.col("vec_id") % 100 == 0).collect() == []
+
+
+def plain_neighbours(rows, step, k):
+    rows = {i: np.array(v, np.float32).astype(float) for i, v, _ in rows if i is not None and usable(v) and any(v)}
+    width = max(map(len, rows.values()))
+    rows = {i: np.pad(v, (0, width - len(v))) for i, v in rows.items()}
+    return {q: sorted((-round(float((v * w).sum()), 9), i) for i, w in rows.items() if i != q)[:k] for q, v in rows.items() if q % step == 0}
+
+
+def share_found(found, expected):
+    """Check ranks, scores and order; the share of true neighbours found."""
+    lists = {}
+    for r in sorted(found, key=lambda r: (r["query_id"], r["rank"])):
+        lists.setdefault(r["query_id"], []).append((-round(r["score"], 9), r["vec_id"]))
+        assert r["rank"] == len(lists[r["query_id"]])
+    assert lists.keys() == expected.keys()
+    assert all(found == sorted(found) for found in lists.values())
+    return np.mean([len(set(lists[q]) & set(true)) / len(true) for q, true in expected.items()])
+
+
+def test_neighbours_of_odd_rows(spark):
+    rows = made_up_vectors(300, 6, 3, 5)
+    found = nearest.nearest_neighbours(table(spark, [*rows, *rows[:20]]), F.col("vec_id") % 10 == 0).collect()
+    assert share_found(found, plain_neighbours(rows, 10, 20)) >= 0.9
+
+
+@pytest.mark.parametrize("cell", [100, nearest.CELL])
+def test_neighbours_of_vectors_of_unlike_length(spark, monkeypatch, cell):
+    monkeypatch.setattr(nearest, "CELL", cell)
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((30, 16))
+    values = (centres[rng.integers(0, 30, 3000)] + 0.3 * rng.standard_normal((3000, 16))) * rng.uniform(0.5, 2, (3000, 1))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(values)]
+    found = nearest.nearest_neighbours(table(spark, rows), F.col("vec_id") % 20 == 0, k=10).collect()
+    assert share_found(found, plain_neighbours(rows, 20, 10)) >= 0.9
+
+
+def test_few_vectors(spark):
+    search = lambda rows: nearest.nearest_neighbours(table(spark, rows), F.col("vec_id") % 20 == 0).collect()
+    assert search([]) == search([(0, [1.0], 1)]) == search([(0, [0.0], 1), (1, [1.0], 1)]) == []
+    assert [tuple(r) for r in search([(0, [1.0, 0.0], 1), (1, [2.0, 1.0], 1), (2, [2.0], 1)])] == [(0, 1, 1, 2.0), (0, 2, 2, 2.0)]
