@@ -25,10 +25,11 @@ def _parsed(text: str | Column) -> Column:
     """JSON text as a variant; null when anything but white space follows the value.
 
     The parser stops at the end of the first value. Set in brackets, the text
-    is an array of exactly one element only if nothing else is there.
+    is an array of exactly one element, and of two with another after it, only
+    if nothing else is there.
     """
-    whole = F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1
-    return F.when(whole, F.try_parse_json(_col(text)))
+    elements = lambda rest: F.json_array_length(F.concat(F.lit("["), _col(text), F.lit(rest)))
+    return F.when((elements("]") == 1) & (elements(",0]") == 2), F.try_parse_json(_col(text)))
 
 
 def json_string_field(text: str | Column, field: str) -> Column:
@@ -42,6 +43,12 @@ def json_string_field(text: str | Column, field: str) -> Column:
                   F.try_variant_get(value, "$", "string"))
 
 
+def json_field_is_text(text: str | Column, field: str) -> Column:
+    """Whether a JSON object held as text has ``field`` with a string or JSON null; never null itself."""
+    value = F.variant_get(_parsed(text), f"$.{field}", "variant")
+    return F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(False))
+
+
 def json_int_field(text: str | Column, field: str) -> Column:
     """Integer value of ``field`` in a JSON object held as text, else null."""
     value = F.variant_get(_parsed(text), f"$.{field}", "variant")

@@ -17,23 +17,22 @@ from folioscope.operators import (Step, explode_elements, first_containing, has_
                                   latest_value, select_elements)
 from folioscope.operators.lookups import pair_within
 from folioscope.sources import read_table
+from folioscope.sources.runs import add_run, read_runs
 from folioscope.sources.store import job_dir
-from folioscope.sources.tables import (append_new, read_stored, table_exists, upsert,
-                                       upsert_latest)
+from folioscope.sources.tables import append_new, read_stored
 
 CURRENT_COLUMNS = ["page_id", "site_id", "url", "fetch_id", "fetched_at", "html", "n_fetches"]
+FETCH_ORDER = ["fetched_at", "fetch_id"]
 ELEMENT_COLUMNS = ["page_id", "pos", "last_pos", "tag", "attrs", "classes", "text"]
 
 # Schemas of the stored crawl tables.
 FETCH_LOG_SCHEMA = "fetch_id long, page_id long, status int, fetched_at timestamp"
 FETCH_QUARANTINE_SCHEMA = "fetch_id long, page_id long, status int, reason string"
-CURRENT_SCHEMA = ("page_id long, site_id long, url string, fetch_id long, fetched_at timestamp, "
-                  "html string, _bucket int")
+CURRENT_SCHEMA = "page_id long, site_id long, url string, fetch_id long, fetched_at timestamp, html string"
 ELEMENTS_SCHEMA = ("page_id long, pos int, last_pos int, tag string, attrs map<string,string>, "
                    "classes array<string>, text string")
-STORED_ELEMENTS_SCHEMA = ("page_id long, fetch_id long, pos int, last_pos int, tag string, "
-                          "attrs map<string,string>, classes array<string>, text string, "
-                          "_bucket int")
+STORED_ELEMENTS_SCHEMA = ("page_id long, fetch_id long, fetched_at timestamp, pos int, last_pos int, tag string, "
+                          "attrs map<string,string>, classes array<string>, text string")
 
 # Class tokens of the portfolio page template: dialog triggers and dialogs.
 SERVICE_TRIGGER = "learn-more-btn"
@@ -110,16 +109,24 @@ def ingest_fetches(spark: SparkSession, site_pages: DataFrame, store: str) -> No
         append_new(spark, meta.select("fetch_id", "page_id", "status", "fetched_at"),
                    f"{store}/fetches", ["fetch_id"])
         append_new(spark, quarantined(meta), f"{store}/quarantine", ["fetch_id"])
-        winners = latest_value(meta.where(F.col("reason").isNull()), ["page_id"],
-                               ["fetched_at", "fetch_id"], ["site_id", "url", "fetch_id",
-                                                            "fetched_at"])
-        upsert_latest(spark, with_html(site_pages, winners).select(
-            "page_id", "site_id", "url", "fetch_id", "fetched_at", "html"),
-            f"{store}/current", ["page_id"], ["fetched_at", "fetch_id"])
+        winners = latest_value(meta.where(F.col("reason").isNull()), ["page_id"], FETCH_ORDER,
+                               ["site_id", "url", "fetch_id", "fetched_at"])
+        add_run(with_html(site_pages, winners).select("page_id", "site_id", "url", "fetch_id", "fetched_at", "html"),
+                f"{store}/current", CURRENT_SCHEMA, latest_fetches)
     finally:
         meta.unpersist()
 
 
+def latest_fetches(pages: DataFrame) -> DataFrame:
+    """One row per page, its latest fetch; chosen without moving the HTML of the others."""
+    latest = latest_value(pages, ["page_id"], FETCH_ORDER, ["fetch_id"])
+    return pages.join(latest, ["page_id", "fetch_id"], "left_semi").dropDuplicates(["page_id"])
+
+
+def stored_current(spark: SparkSession, store: str) -> DataFrame:
+    return read_runs(spark, f"{store}/current", CURRENT_SCHEMA, latest_fetches)
+
+
 def read_current(spark: SparkSession, store: str) -> DataFrame:
     """The stored current pages with ``n_fetches``, the page's distinct fetches so far.
 
@@ -128,7 +135,7 @@ def read_current(spark: SparkSession, store: str) -> DataFrame:
     """
     counts = (read_stored(spark, f"{store}/fetches", FETCH_LOG_SCHEMA).groupBy("page_id")
               .agg(F.count(F.lit(1)).cast("long").alias("n_fetches")))
-    return (read_stored(spark, f"{store}/current", CURRENT_SCHEMA).join(counts, "page_id")
+    return (stored_current(spark, store).join(counts, "page_id")
             .select(*CURRENT_COLUMNS))
 
 
@@ -306,36 +313,29 @@ def refresh_elements(spark: SparkSession, site_pages: DataFrame, store: str) ->
 
     The batch is merged into the current-pages table; pages whose current
     fetch differs from the fetch their stored elements came from are
-    re-extracted, and all their old rows are replaced. Other pages keep
-    their rows. Element rows live in page-key buckets, so a run rewrites only
-    the buckets holding changed pages. A page also has a row without position
-    that names its fetch: it replaces the old elements of a page that has none
-    any more. ``read_elements`` leaves these rows out.
+    extracted again and replace their old rows. Other pages are not touched.
+    Every extracted page also has a row without position that names its
+    fetch: it replaces the old elements of a page that has none any more.
+    ``read_elements`` leaves these rows out.
     """
     ingest_fetches(spark, site_pages, store)
-    current = read_stored(spark, f"{store}/current", CURRENT_SCHEMA).select("page_id", "fetch_id", "html")
-    elements_path = f"{store}/elements"
-    if table_exists(spark, elements_path):
-        done = (read_stored(spark, elements_path, STORED_ELEMENTS_SCHEMA)
-                .select("page_id", "fetch_id").distinct())
-        changed = current.join(done, ["page_id", "fetch_id"], "left_anti")
-    else:
-        changed = current
-    if changed.isEmpty():
-        return
-    fresh = page_elements(changed, carry=("fetch_id",)).unionByName(
-        changed.select("page_id", "fetch_id"), allowMissingColumns=True)
-
-    def combine(df: DataFrame) -> DataFrame:
-        # Per page keep the rows of its current fetch only.
-        return df.join(current.select("page_id", "fetch_id"), ["page_id", "fetch_id"], "left_semi")
-
-    upsert(spark, fresh.select("page_id", "fetch_id", *ELEMENT_COLUMNS[1:]),
-           elements_path, ["page_id"], combine)
+    path = f"{store}/elements"
+    done = read_runs(spark, path, STORED_ELEMENTS_SCHEMA).where(F.col("pos").isNull())
+    changed = (stored_current(spark, store).select("page_id", *FETCH_ORDER, "html")
+               .join(done.select("page_id", "fetch_id"), ["page_id", "fetch_id"], "left_anti"))
+    fresh = page_elements(changed, carry=("fetch_id", "fetched_at")).unionByName(
+        changed.select("page_id", *FETCH_ORDER), allowMissingColumns=True)
+    add_run(fresh, path, STORED_ELEMENTS_SCHEMA, _latest_elements)
+
+
+def _latest_elements(elements: DataFrame) -> DataFrame:
+    """Of each page the rows of its latest fetch."""
+    fetches = elements.where(F.col("pos").isNull())
+    return elements.join(latest_value(fetches, ["page_id"], FETCH_ORDER, ["fetch_id"]), ["page_id", "fetch_id"], "left_semi")
 
 
 def read_elements(spark: SparkSession, store: str) -> DataFrame:
-    return (read_stored(spark, f"{store}/elements", STORED_ELEMENTS_SCHEMA)
+    return (read_runs(spark, f"{store}/elements", STORED_ELEMENTS_SCHEMA, _latest_elements)
             .where(F.col("pos").isNotNull())
             .select("page_id", "fetch_id", *ELEMENT_COLUMNS[1:]))
 

@@ -19,8 +19,9 @@ from folioscope.functions.columns import json_string_field, utc_date
 from folioscope.operators import latest_value, overlay_saved
 from folioscope.sources import read_table
 from folioscope.sources.copies import COPY_KEYS, drop_copies
+from folioscope.sources.runs import add_run, read_runs
 from folioscope.sources.store import job_dir
-from folioscope.sources.tables import append_new, read_stored, upsert
+from folioscope.sources.tables import append_new, read_stored
 
 WRITE_COLUMNS = ["write_id", "visitor_id", "site_id", "seq", "written_at", "received_at",
                  "storage_key", "storage_value"]
@@ -30,7 +31,7 @@ WRITE_ORDER = ["written_at", "seq", "write_id"]
 WRITE_LOG_SCHEMA = ("write_id long, visitor_id long, site_id long, seq long, written_at timestamp, "
                     "received_at timestamp, storage_key string, storage_value string, write_date date")
 _WIN = "struct<written_at: timestamp, seq: long, write_id: long, value: string>"
-SETTINGS_SCHEMA = f"visitor_id long, site_id long, theme_w {_WIN}, icon_w {_WIN}, _bucket int"
+SETTINGS_SCHEMA = f"visitor_id long, site_id long, theme_w {_WIN}, icon_w {_WIN}"
 
 # Storage keys the page writes on each theme toggle.
 THEME_KEY = "saved-theme"
@@ -92,9 +93,7 @@ def settings_partials(writes: DataFrame) -> DataFrame:
 def merge_partials(df: DataFrame) -> DataFrame:
     """Combine stored and new partials: the later write of each key wins."""
     return (df.groupBy(*SETTINGS_KEYS)
-            .agg(F.max("theme_w").alias("theme_w"), F.max("icon_w").alias("icon_w"),
-                 *[F.first(c).alias(c) for c in df.columns
-                   if c not in (*SETTINGS_KEYS, "theme_w", "icon_w")]))
+            .agg(F.max("theme_w").alias("theme_w"), F.max("icon_w").alias("icon_w")))
 
 
 def settings_view(partials: DataFrame) -> DataFrame:
@@ -110,11 +109,11 @@ def saved_settings(writes: DataFrame) -> DataFrame:
 
 def merge_settings(spark: SparkSession, writes: DataFrame, path: str) -> None:
     """Merge a batch of storage writes into the saved-settings table at ``path``."""
-    upsert(spark, settings_partials(writes), path, SETTINGS_KEYS, merge_partials)
+    add_run(settings_partials(writes), path, SETTINGS_SCHEMA, merge_partials)
 
 
 def read_settings(spark: SparkSession, path: str) -> DataFrame:
-    return settings_view(read_stored(spark, path, SETTINGS_SCHEMA))
+    return settings_view(read_runs(spark, path, SETTINGS_SCHEMA, merge_partials))
 
 
 def merge_saved_settings(spark: SparkSession, data_dir: str) -> DataFrame:

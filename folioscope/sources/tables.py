@@ -1,33 +1,22 @@
-"""Stored Parquet tables that jobs keep up to date across runs.
+"""Stored Parquet logs that jobs append to across runs.
 
-Two write patterns, both plain Spark writes:
+``append_new`` appends rows whose key the table does not hold yet, so that
+redeliveries across runs are dropped and writing the same rows again changes
+nothing. When the table is partitioned by a column that copies share (a date
+derived from the row), the anti-join against the stored rows only reads the
+partitions the new rows touch (partition pruning of the stored side).
 
-* ``append_new`` appends rows whose key the table does not hold yet (a log
-  that drops redeliveries across runs). When the table is partitioned by a
-  column that copies share (a date derived from the row), the anti-join
-  against the stored rows only reads the partitions the new rows touch
-  (partition pruning of the stored side).
-* ``upsert_latest`` keeps one row per key, the greatest by an order tuple.
-  The table is partitioned into hash buckets of the key; a run rewrites only
-  the buckets its rows touch, through dynamic partition overwrite, after
-  staging the merged buckets (Spark cannot overwrite a path it reads).
-
-Both are idempotent: writing the same rows again changes nothing.
+Tables whose rows change are kept by ``folioscope.sources.runs``.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from folioscope.operators.state import latest_value
-
-BUCKET = "_bucket"
-
 
 def file_system(spark: SparkSession, path: str):
     """The file system that holds ``path``, and the path as it takes it."""
@@ -46,11 +35,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    fs, p = file_system(spark, path)
-    fs.delete(p, True)
-
-
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a stored table with its declared schema (empty when nothing was written yet).
 
@@ -58,14 +42,8 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     schema always comes from the caller, never from inference.
     """
     if table_exists(spark, path):
-        df = spark.read.schema(schema).parquet(path)
-    else:
-        df = spark.createDataFrame([], schema)
-    return df.drop(BUCKET) if BUCKET in df.columns else df
-
-
-def key_bucket(keys: Sequence[str], n_buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str],
@@ -91,70 +69,3 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[st
         rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
     else:
         rows.write.mode("append").parquet(path)
-
-
-def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
-           combine: Callable[[DataFrame], DataFrame], n_buckets: int = 64,
-           partition: str | None = None) -> None:
-    """Merge ``updates`` into the keyed table at ``path``.
-
-    ``combine`` turns a frame holding stored and new rows into one row per
-    key (for example the latest by an order, or a per-column maximum); it must
-    be commutative and idempotent so that runs can come in any order and be
-    repeated. The table is partitioned by hash buckets of the key, or by the
-    column ``partition`` of ``updates`` when given (a value that never changes
-    for a key, such as an event's day); only the partitions that ``updates``
-    touch are rewritten.
-    """
-    keys = list(keys)
-    part = partition or BUCKET
-    cols = [c for c in updates.columns if c != part]
-    upd = updates if partition else updates.withColumn(BUCKET, key_bucket(keys, n_buckets))
-    upd = upd.select(*cols, part)
-    if not table_exists(spark, path):
-        _write_partitions(combine(upd).select(*cols, part), path, part)
-        return
-    stored = spark.read.schema(upd.schema).parquet(path)
-    # One row per touched partition (buckets or days: a bounded set); the
-    # semi-join prunes the stored partitions to those.
-    touched = F.broadcast(upd.select(part).distinct())
-    old = stored.join(touched, part, "left_semi").select(*cols, part)
-    replace_partitions(spark, combine(old.unionByName(upd)).select(*cols, part), path, part)
-
-
-def replace_partitions(spark: SparkSession, rows: DataFrame, path: str,
-                       partition: str = BUCKET) -> None:
-    """Replace the partitions of the table at ``path`` that ``rows`` holds with ``rows``.
-
-    The rows are staged first (they may be read from ``path`` itself), then
-    written with dynamic partition overwrite, which leaves other partitions
-    as they are. The staging folder is made and removed by this call.
-    """
-    if not table_exists(spark, path):
-        _write_partitions(rows, path, partition)
-        return
-    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    _write_partitions(rows, staging, partition)
-    if _has_partitions(spark, staging):
-        (spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
-    _remove_own(spark, staging)
-
-
-def _write_partitions(rows: DataFrame, path: str, partition: str) -> None:
-    rows.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
-
-
-def _has_partitions(spark: SparkSession, path: str) -> bool:
-    fs, p = file_system(spark, path)
-    return any(st.isDirectory() for st in fs.listStatus(p))
-
-
-def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
-                  order: Sequence[str], n_buckets: int = 64, partition: str | None = None) -> None:
-    """Merge ``updates`` into the table at ``path``: per key the greatest ``order`` wins."""
-    keys = list(keys)
-    values = [c for c in [*updates.columns, partition or BUCKET] if c not in keys]
-    values = list(dict.fromkeys(values))
-    upsert(spark, updates, path, keys,
-           lambda df: latest_value(df, keys, order, values), n_buckets, partition)

@@ -9,7 +9,7 @@ nothing, and no unbounded de-duplication state is kept in memory.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioscope.functions.columns import utc_date
@@ -17,7 +17,7 @@ from folioscope.plans import events as event_jobs
 from folioscope.plans import pages as page_jobs
 from folioscope.plans import settings as settings_jobs
 from folioscope.sources import read_table
-from folioscope.sources.changes import append_changes, fold_changes, read_changes
+from folioscope.sources.runs import add_run, read_runs
 from folioscope.sources.store import job_dir
 from folioscope.sources.tables import append_new, read_stored, table_exists
 from folioscope.streaming.runner import cached, file_stream, run
@@ -157,12 +157,20 @@ def scroll_active_nav_link_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 # ------------------------------------------------------------- band counts
 
-def _visitor_counts(rows: DataFrame, batch: Column) -> DataFrame:
-    """Events per band, visitor and ``batch``; a batch that ran twice counts once."""
+def _visitor_counts(rows: DataFrame) -> DataFrame:
+    """Events per band and visitor; a batch that ran twice counts once.
+
+    A sum keeps the number of its last batch. Only the last batch can run
+    again, and then its count is not above the sum that holds it already.
+    """
     once = rows.groupBy(*BAND_KEY, "visitor_id", "batch").agg(
         F.first("section_id").alias("section_id"), F.max("n_events").alias("n_events"))
-    return once.groupBy(*BAND_KEY, "visitor_id", batch.alias("batch")).agg(
-        F.first("section_id").alias("section_id"), F.sum("n_events").alias("n_events"))
+    return once.groupBy(*BAND_KEY, "visitor_id").agg(
+        F.first("section_id").alias("section_id"), F.max("batch").alias("batch"), F.sum("n_events").alias("n_events"))
+
+
+def _first_seen(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("event_id", "event_date").agg(F.min("batch").alias("batch"))
 
 
 def run_scroll_counts(spark: SparkSession, source_dir: str, store: str, layouts: DataFrame,
@@ -179,19 +187,17 @@ def run_scroll_counts(spark: SparkSession, source_dir: str, store: str, layouts:
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         s, number = df.sparkSession, F.lit(batch_id).cast("long")
-        older = F.when(F.col("batch") < batch_id, F.lit(-1)).otherwise(F.col("batch")).cast("long")
-        fold_changes(s, counts_path, COUNTS_SCHEMA, batch_id, lambda rows: _visitor_counts(rows, older))
         scrolls = event_jobs.distinct_events(df.where(F.col("kind") == "scroll")).withColumn(
             "event_date", F.coalesce(utc_date("client_ts"), F.lit("1970-01-01").cast("date")))
         days = F.broadcast(scrolls.select("event_date").distinct())  # a bounded set
-        seen = (read_changes(s, seen_path, SEEN_SCHEMA).where(F.col("batch") < batch_id)
+        seen = (read_runs(s, seen_path, SEEN_SCHEMA).where(F.col("batch") < batch_id)
                 .join(days, "event_date", "left_semi"))
         new = scrolls.join(seen, ["event_date", "event_id"], "left_anti")
         counts = (event_jobs.active_sections(new, bands, extra=("visitor_id",))
                   .where(F.col("section_pos").isNotNull()).groupBy(*BAND_KEY, "visitor_id")
                   .agg(F.first("section_id").alias("section_id"), F.count("*").alias("n_events")))
-        append_changes(counts.withColumn("batch", number), counts_path)
-        append_changes(new.select("event_id", number.alias("batch"), "event_date"), seen_path, ["event_date"])
+        add_run(counts.withColumn("batch", number), counts_path, COUNTS_SCHEMA, _visitor_counts)
+        add_run(new.select("event_id", number.alias("batch"), "event_date"), seen_path, SEEN_SCHEMA, _first_seen, ["event_date"])
 
     try:
         stream = file_stream(spark, source_dir, "ui_events", glob, max_files_per_trigger)
@@ -203,7 +209,7 @@ def run_scroll_counts(spark: SparkSession, source_dir: str, store: str, layouts:
 def read_scroll_counts(spark: SparkSession, store: str,
                        layouts: DataFrame | None = None) -> DataFrame:
     """Counts of the bands seen so far; with ``layouts``, unseen bands show zeros."""
-    visitors = _visitor_counts(read_changes(spark, f"{store}/sink", COUNTS_SCHEMA), F.lit(0))
+    visitors = read_runs(spark, f"{store}/sink", COUNTS_SCHEMA, _visitor_counts)
     counts = visitors.groupBy(*BAND_KEY).agg(
         F.first("section_id").alias("section_id"), F.sum("n_events").alias("n_events"),
         F.count("visitor_id").alias("n_visitors"))

@@ -23,7 +23,7 @@ from folioscope.functions.columns import utc_date
 from folioscope.operators import hour_bucket, latest_value, toggle_state
 from folioscope.plans import settings as settings_jobs
 from folioscope.plans import visits as visit_jobs
-from folioscope.sources.changes import append_changes, fold_changes, read_changes
+from folioscope.sources.runs import add_run, read_runs
 from folioscope.sources.store import job_dir
 from folioscope.streaming.runner import cached, file_stream, run
 
@@ -34,7 +34,6 @@ STORAGE_KEY = ["visitor_id", "site_id", "storage_key"]
 # Schemas of the sinks and side tables.
 LATEST_VALUES_SCHEMA = ("visitor_id long, site_id long, storage_key string, written_at timestamp, "
                         "seq long, write_id long, storage_value string")
-SETTINGS_SINK_SCHEMA = settings_jobs.SETTINGS_SCHEMA.removesuffix(", _bucket int")
 LATEST_EVENTS_SCHEMA = ("user_id long, event_type string, ts timestamp_ntz, event_id long, "
                         "value double, props string")
 MARKS_SCHEMA = ("visitor_id long, page_id long, cleared boolean, item int, "
@@ -47,8 +46,7 @@ def _log_updates(stream: DataFrame, store: str, schema: str,
                  combine: Callable[[DataFrame], DataFrame]) -> None:
     """Log the keys that each micro-batch of an aggregation changes in the sink of ``store``."""
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        fold_changes(df.sparkSession, f"{store}/sink", schema, batch_id, combine)
-        append_changes(df, f"{store}/sink")
+        add_run(df, f"{store}/sink", schema, combine)
 
     run(stream, on_batch, f"{store}/_checkpoint", output_mode="update")
 
@@ -72,7 +70,7 @@ def run_latest_storage_values(spark: SparkSession, source_dir: str, store: str,
 
 
 def read_latest_storage_values(spark: SparkSession, store: str) -> DataFrame:
-    return _latest_writes(read_changes(spark, f"{store}/sink", LATEST_VALUES_SCHEMA)).select(
+    return read_runs(spark, f"{store}/sink", LATEST_VALUES_SCHEMA, _latest_writes).select(
         *STORAGE_KEY, "storage_value", "write_id", "written_at")
 
 
@@ -85,12 +83,11 @@ def latest_storage_values_stream(spark: SparkSession, data_dir: str) -> DataFram
 def run_saved_settings(spark: SparkSession, source_dir: str, store: str, glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> None:
     stream = file_stream(spark, source_dir, "storage_writes", glob, max_files_per_trigger)
-    _log_updates(settings_jobs.settings_partials(stream), store, SETTINGS_SINK_SCHEMA, settings_jobs.merge_partials)
+    _log_updates(settings_jobs.settings_partials(stream), store, settings_jobs.SETTINGS_SCHEMA, settings_jobs.merge_partials)
 
 
 def read_saved_settings(spark: SparkSession, store: str) -> DataFrame:
-    return settings_jobs.settings_view(settings_jobs.merge_partials(
-        read_changes(spark, f"{store}/sink", SETTINGS_SINK_SCHEMA)))
+    return settings_jobs.read_settings(spark, f"{store}/sink")
 
 
 def merge_saved_settings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +113,7 @@ def run_latest_events(spark: SparkSession, source_dir: str, store: str, glob: st
 
 
 def read_latest_events(spark: SparkSession, store: str) -> DataFrame:
-    return _latest_events(read_changes(spark, f"{store}/sink", LATEST_EVENTS_SCHEMA)).select(
+    return read_runs(spark, f"{store}/sink", LATEST_EVENTS_SCHEMA, _latest_events).select(
         *EVENT_KEY, "event_id", "ts", "value", "props")
 
 
@@ -158,7 +155,7 @@ def run_open_service_dialogs(spark: SparkSession, source_dir: str, store: str,
 
 
 def read_open_service_dialogs(spark: SparkSession, store: str) -> DataFrame:
-    marks = _last_marks(read_changes(spark, f"{store}/sink", MARKS_SCHEMA))
+    marks = read_runs(spark, f"{store}/sink", MARKS_SCHEMA, _last_marks)
     clears = marks.where("cleared").select(*DIALOG_KEY, F.col("last").alias("_clear"))
     adds = marks.where("not cleared")
     return (adds.join(clears, DIALOG_KEY, "left")
@@ -203,10 +200,9 @@ def run_theme_toggle_state(spark: SparkSession, source_dir: str, store: str,
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
-        fold_changes(s, sink, THEME_SINK_SCHEMA, batch_id, _latest_states, THEME_PARTS)
         batch = df.select("event_id", *THEME_KEY, "client_ts", F.coalesce(visit_jobs.theme_flip(), F.lit(False)).alias("flip"),
                           utc_date("client_ts").alias("event_date"))
-        known = read_changes(s, sink, THEME_SINK_SCHEMA)
+        known = read_runs(s, sink, THEME_SINK_SCHEMA)
         flips = of_keys(known.where("flip"), batch.select(*THEME_KEY).distinct(), "left_semi")
         rows = batch.select(*THEME_EVENT, F.lit(True).alias("out")).union(flips.select(*THEME_EVENT, F.lit(False)))
         first = batch.where("flip").agg(F.min("event_date").alias("day"), F.count("*").alias("n"),
@@ -220,15 +216,16 @@ def run_theme_toggle_state(spark: SparkSession, source_dir: str, store: str,
         rows = rows.groupBy(*THEME_EVENT).agg(F.max("out").alias("out"))
         states = toggle_state(rows, THEME_KEY, visit_jobs.ORDER, F.col("flip"), hour_bucket("client_ts"), name="dark",
                               distinct_on=["event_id", *THEME_PARTS, "out"])
-        append_changes(states.where("out").select("event_id", *THEME_KEY, "client_ts", "dark",
-                                                  F.lit(batch_id).cast("long").alias("ver"), *THEME_PARTS), sink, THEME_PARTS)
+        add_run(states.where("out").select("event_id", *THEME_KEY, "client_ts", "dark",
+                                           F.lit(batch_id).cast("long").alias("ver"), *THEME_PARTS),
+                sink, THEME_SINK_SCHEMA, _latest_states, THEME_PARTS)
 
     stream = file_stream(spark, source_dir, "ui_events", glob, max_files_per_trigger)
     run(stream, cached(on_batch), f"{store}/_checkpoint")
 
 
 def read_theme_toggle_state(spark: SparkSession, store: str) -> DataFrame:
-    return _latest_states(read_changes(spark, f"{store}/sink", THEME_SINK_SCHEMA)).select(
+    return read_runs(spark, f"{store}/sink", THEME_SINK_SCHEMA, _latest_states).select(
         "event_id", "visitor_id", "site_id", "client_ts", "dark")
 
 

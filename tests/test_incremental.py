@@ -75,8 +75,7 @@ def test_refresh_elements_replaces_changed_pages(spark):
     # must lose every row of the old fetch.
     first = raw.where(F.col("fetch_id") % 2 == 0)
     pages.refresh_elements(spark, first, store)
-    before = (read_stored(spark, f"{store}/elements", pages.STORED_ELEMENTS_SCHEMA)
-              .select("page_id", "fetch_id").distinct().count())
+    before = pages.read_elements(spark, store).select("page_id", "fetch_id").distinct().count()
     pages.refresh_elements(spark, raw, store)
     pages.refresh_elements(spark, raw, store)
     stored = pages.read_elements(spark, store)

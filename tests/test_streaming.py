@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from folioscope.plans import events, pages, settings, shared, visits
-from folioscope.sources import changes, read_table
+from folioscope.sources import read_table, runs
 from folioscope.sources.tables import read_stored
 from folioscope.sources.schemas import BY_NAME
 from folioscope.streaming import events as stream_events
@@ -182,7 +182,7 @@ def test_a_batch_stopped_half_way_is_made_good(spark, con, job, monkeypatch):
         "theme": (stream_state, "ui_events", stream_state.run_theme_toggle_state),
         "counts": (stream_events, "ui_events", lambda *a, **k: stream_events.run_scroll_counts(*a, layouts, **k)),
     }[job]
-    append, calls = module.append_changes, []
+    append, calls = module.add_run, []
 
     def failing(rows, path, *rest):
         calls.append(path)
@@ -194,10 +194,10 @@ def test_a_batch_stopped_half_way_is_made_good(spark, con, job, monkeypatch):
     incoming, store = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
     rows = pq.read_table(os.path.join(data_dir(SF), f"{table}.parquet"))
     _arrive(_write_parts(rows, None, 4, None, seed=2), incoming, 0, 4)
-    monkeypatch.setattr(module, "append_changes", failing)
+    monkeypatch.setattr(module, "add_run", failing)
     with pytest.raises(Exception, match="stopped for the test"):
         runner(spark, incoming, store, max_files_per_trigger=1)
-    monkeypatch.setattr(module, "append_changes", append)
+    monkeypatch.setattr(module, "add_run", append)
     runner(spark, incoming, store, max_files_per_trigger=1)
     read, sql = {
         "latest values": (stream_state.read_latest_storage_values, settings.LATEST_VALUES_SQL),
@@ -207,14 +207,14 @@ def test_a_batch_stopped_half_way_is_made_good(spark, con, job, monkeypatch):
     assert_same(read(spark, store), con, sql)
 
 
-def test_folded_logs_give_the_same_result(spark, con, monkeypatch):
-    """Folds from the second batch on, as a long-running stream has them."""
-    monkeypatch.setattr(changes, "FIRST_FOLD", 1)
+def test_merged_runs_give_the_same_result(spark, con, monkeypatch):
+    """Runs are merged from the second batch on, as in a long-running stream."""
+    monkeypatch.setattr(runs, "FANOUT", 2)
     layouts = read_table(spark, data_dir(SF), "section_layouts")
     store = _run_in_two_phases("ui_events", None, lambda src, st: stream_state.run_theme_toggle_state(
         spark, src, st, max_files_per_trigger=1), seed=6)
     assert_same(stream_state.read_theme_toggle_state(spark, store), con, visits.THEME_TOGGLE_SQL)
-    assert os.path.isdir(f"{store}/sink/gen-2")
+    assert runs.live_runs(spark, f"{store}/sink")[0][0] == 2
     store = _run_in_two_phases("ui_events", None, lambda src, st: stream_events.run_scroll_counts(
         spark, src, st, layouts, max_files_per_trigger=1), seed=6)
     assert_same(stream_events.read_scroll_counts(spark, store, layouts), con, events.SCROLL_COUNTS_SQL)
