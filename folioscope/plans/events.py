@@ -27,7 +27,7 @@ CLEAN_EVENTS_SCHEMA = (
     "event_id long, visitor_id long, site_id long, page_id long, session_id long, seq int, "
     "client_ts timestamp, received_ts timestamp, kind string, target string, target_index int, "
     "scroll_y double, viewport_w int, props string, event_date date")
-EVENT_QUARANTINE_SCHEMA = "event_id long, kind string, reason string"
+EVENT_QUARANTINE_SCHEMA = "event_id long, kind string, reason string, event_date date"
 
 EVENT_COLUMNS = ["event_id", "visitor_id", "site_id", "page_id", "session_id", "seq", "client_ts",
                  "received_ts", "kind", "target", "target_index", "scroll_y", "viewport_w",
@@ -71,13 +71,13 @@ def clean_events(events: DataFrame) -> DataFrame:
 def quarantined_events(events: DataFrame) -> DataFrame:
     # Copies are equal: the filter comes first, so that only failing rows are shuffled.
     return (distinct_events(events.where(failed_rule().isNotNull()))
-            .select("event_id", "kind", failed_rule().alias("reason")))
+            .select("event_id", "kind", failed_rule().alias("reason"), utc_date("client_ts").alias("event_date")))
 
 
 def ingest_events(spark: SparkSession, events: DataFrame, store: str) -> None:
     """Append a batch of raw events to the clean log and the quarantine under ``store``.
 
-    The clean log is partitioned by ``event_date``; copies share their client
+    Both are partitioned by ``event_date``; copies share their client
     time, so a redelivered event is found by reading only the date
     partitions of the batch. Running the same batch twice adds nothing.
     """
@@ -87,8 +87,8 @@ def ingest_events(spark: SparkSession, events: DataFrame, store: str) -> None:
                  .select(*EVENT_COLUMNS, utc_date("client_ts").alias("event_date")))
         append_new(spark, valid, f"{store}/events", ["event_id"], partition_by=["event_date"])
         bad = (batch.where(F.col("_rule").isNotNull())
-               .select("event_id", "kind", F.col("_rule").alias("reason")))
-        append_new(spark, bad, f"{store}/quarantine", ["event_id"])
+               .select("event_id", "kind", F.col("_rule").alias("reason"), utc_date("client_ts").alias("event_date")))
+        append_new(spark, bad, f"{store}/quarantine", ["event_id"], partition_by=["event_date"])
     finally:
         batch.unpersist()
 
@@ -97,6 +97,10 @@ def read_clean_events(spark: SparkSession, store: str) -> DataFrame:
     return read_stored(spark, f"{store}/events", CLEAN_EVENTS_SCHEMA)
 
 
+def read_quarantined_events(spark: SparkSession, store: str) -> DataFrame:
+    return read_stored(spark, f"{store}/quarantine", EVENT_QUARANTINE_SCHEMA).drop("event_date")
+
+
 def ingest_ui_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw events, drop copies and write the clean log by client day."""
     store = job_dir(spark, "ingest_ui_events")
@@ -108,8 +112,8 @@ def quarantine_ui_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the events that fail validation, with the first failed rule."""
     store = job_dir(spark, "quarantine_ui_events")
     append_new(spark, quarantined_events(read_table(spark, data_dir, "ui_events")),
-               f"{store}/quarantine", ["event_id"])
-    return read_stored(spark, f"{store}/quarantine", EVENT_QUARANTINE_SCHEMA)
+               f"{store}/quarantine", ["event_id"], partition_by=["event_date"])
+    return read_quarantined_events(spark, store)
 
 
 # ----------------------------------------------------------------- flags
@@ -249,7 +253,8 @@ def scroll_depth(scrolls: DataFrame, layouts: DataFrame) -> DataFrame:
     key = ["visitor_id", "session_id", "page_id", "viewport_w"]
     matches = active_sections(scrolls.where(F.col("viewport_w").isNotNull()), layouts,
                               extra=("visitor_id", "session_id"))
-    per_session = (matches.groupBy(*key)
+    # Dealt by session, a popular page's scrolls are spread, and the lookup may split that page.
+    per_session = (matches.repartition(*key).groupBy(*key)
                    .agg(F.count_distinct("event_id").alias("n_scrolls"),
                         F.max("section_pos").alias("deepest_section_pos")))
     layout = (section_bands(layouts).groupBy("page_id", "viewport_w")
@@ -270,27 +275,31 @@ def session_scroll_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ dialog opens
 
-def dialog_opens(events: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Clicks on dialog triggers with the dialog each opens (nulls when none).
+def dialog_opens(events: DataFrame, pairs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Clicks on dialog triggers with the dialog each opens (nulls when none), and their ``extra`` columns.
 
     ``pairs`` has the paired dialogs of each page by the trigger's class, ``target``.
     """
     keys = ["page_id", "target", "target_index"]
     p = pairs.select("page_id", "target", F.col("idx").alias("target_index"), "dialog_pos", "dialog_title")
-    return (distinct_events(events).select("event_id", "visitor_id", *keys)
+    return (distinct_events(events.where((F.col("kind") == "click") & F.col("target").isin(*SERVICE, *PORTFOLIO)))
+            .select("event_id", "visitor_id", *keys, *extra)
             .join(p, keys, "left")
             .select("event_id", "visitor_id", "page_id", "target", "target_index", "dialog_pos",
-                    "dialog_title"))
+                    "dialog_title", *extra))
+
+
+def paired_dialogs(elements: DataFrame, dialogs: dict[str, str]) -> DataFrame:
+    """The paired dialogs of each page by the trigger's class, ``target``; ``dialogs`` maps it to the dialog's."""
+    return reduce(DataFrame.unionByName, [
+        page_jobs.dialog_pairs(elements, trigger, dialog).withColumn("target", F.lit(trigger))
+        for trigger, dialog in dialogs.items()])
 
 
 def _opens(spark: SparkSession, data_dir: str, dialogs: dict[str, str]) -> DataFrame:
     """Opens of the dialogs given by trigger and dialog class, in one pass over the events."""
-    elements = page_jobs.current_elements(spark, data_dir)
-    pairs = [page_jobs.dialog_pairs(elements, trigger, dialog).withColumn("target", F.lit(trigger))
-             for trigger, dialog in dialogs.items()]
-    clicks = read_table(spark, data_dir, "ui_events").where(
-        (F.col("kind") == "click") & F.col("target").isin(*dialogs))
-    return dialog_opens(clicks, reduce(DataFrame.unionByName, pairs))
+    clicks = read_table(spark, data_dir, "ui_events").where(F.col("target").isin(*dialogs))
+    return dialog_opens(clicks, paired_dialogs(page_jobs.current_elements(spark, data_dir), dialogs))
 
 
 SERVICE = {page_jobs.SERVICE_TRIGGER: page_jobs.SERVICE_DIALOG}
@@ -305,10 +314,13 @@ def portfolio_dialog_opens(spark: SparkSession, data_dir: str) -> DataFrame:
     return _opens(spark, data_dir, PORTFOLIO).drop("target")
 
 
+def dialog_kind() -> F.Column:
+    return F.when(F.col("target") == page_jobs.SERVICE_TRIGGER, "service").otherwise("portfolio").alias("kind")
+
+
 def open_counts(opens: DataFrame) -> DataFrame:
     """Opens and distinct visitors per dialog."""
-    kind = F.when(F.col("target") == page_jobs.SERVICE_TRIGGER, "service").otherwise("portfolio")
-    return (opens.where(F.col("dialog_pos").isNotNull()).groupBy("page_id", kind.alias("kind"), "dialog_pos")
+    return (opens.where(F.col("dialog_pos").isNotNull()).groupBy("page_id", dialog_kind(), "dialog_pos")
             .agg(F.first("dialog_title").alias("dialog_title"),
                  F.count(F.lit(1)).alias("n_opens"),
                  F.count_distinct("visitor_id").alias("n_visitors")))

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioscope.functions.columns import json_string_field, utc_date
-from folioscope.operators import latest_value, overlay_saved
+from folioscope.functions.columns import json_field_is_text, json_string_field, utc_date
+from folioscope.operators import latest_before, latest_value, overlay_saved
 from folioscope.sources import read_table
 from folioscope.sources.copies import COPY_KEYS, drop_copies
 from folioscope.sources.runs import add_run, read_runs
@@ -158,6 +158,28 @@ def theme_at_page_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_themes(read_table(spark, data_dir, "ui_events"))
 
 
+def restored_theme_checks(events: DataFrame, writes: DataFrame) -> DataFrame:
+    """Every page load with the theme that storage held then, and whether the page restored it.
+
+    The stored theme is the last one written up to the load, by browser time.
+    ``survived`` is null when the load does not report what it read.
+    """
+    props = F.col("props")
+    loads = drop_copies(events.where(F.col("kind") == "load"), COPY_KEYS["ui_events"]).select(
+        "event_id", *SETTINGS_KEYS, "client_ts", json_string_field(props, "saved_theme").alias("reported_theme"),
+        json_field_is_text(props, "saved_theme").alias("reports"))
+    themes = drop_copies(writes.where(F.col("storage_key") == THEME_KEY), COPY_KEYS["storage_writes"])
+    stored = F.col("last.storage_value")
+    return (latest_before(loads, themes, SETTINGS_KEYS, "client_ts", WRITE_ORDER, ["storage_value"])
+            .select("event_id", *SETTINGS_KEYS, "client_ts", "last.write_id", stored.alias("stored_theme"), "reported_theme",
+                    F.when(F.col("reports"), F.col("reported_theme").eqNullSafe(stored)).alias("survived")))
+
+
+def check_restored_theme(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the theme that a visitor last saved survived until each page load."""
+    return restored_theme_checks(read_table(spark, data_dir, "ui_events"), read_table(spark, data_dir, "storage_writes"))
+
+
 def dark_share(settings: DataFrame) -> DataFrame:
     """Per site: saved-settings rows, how many restore the dark theme, and the share."""
     t = F.col("theme")
@@ -225,6 +247,19 @@ SELECT *,
 FROM l
 """
 
+RESTORED_THEME_SQL = f"""
+WITH l AS (
+  SELECT event_id, visitor_id, site_id, client_ts, {_SAVED.format(k='saved_theme')} AS reported_theme,
+         CASE WHEN json_valid(props) THEN coalesce(json_type(props, '$.saved_theme') IN ('VARCHAR', 'NULL'), false)
+              ELSE false END AS reports
+  FROM (SELECT DISTINCT ON (event_id) * FROM ui_events) WHERE kind = 'load'),
+w AS (SELECT DISTINCT ON (write_id) * FROM storage_writes WHERE storage_key = 'saved-theme')
+SELECT l.event_id, l.visitor_id, l.site_id, l.client_ts, w.write_id, w.storage_value AS stored_theme, l.reported_theme,
+       CASE WHEN l.reports THEN l.reported_theme IS NOT DISTINCT FROM w.storage_value END AS survived
+FROM l LEFT JOIN w ON w.visitor_id = l.visitor_id AND w.site_id = l.site_id AND w.written_at <= l.client_ts
+QUALIFY row_number() OVER (PARTITION BY l.event_id ORDER BY w.written_at DESC, w.seq DESC, w.write_id DESC) = 1
+"""
+
 DARK_SHARE_SQL = f"""
 WITH s AS ({SAVED_SETTINGS_SQL})
 SELECT site_id, count(*) AS n_saved,

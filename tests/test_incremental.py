@@ -106,7 +106,7 @@ def test_empty_batches_leave_readable_tables(spark):
     none = read_table(spark, path, "ui_events").limit(0)
     events.ingest_events(spark, none, store)
     assert events.read_clean_events(spark, store).count() == 0
-    assert read_stored(spark, f"{store}/quarantine", events.EVENT_QUARANTINE_SCHEMA).count() == 0
+    assert events.read_quarantined_events(spark, store).count() == 0
     pages.ingest_fetches(spark, read_table(spark, path, "site_pages").limit(0), store)
     assert pages.read_current(spark, store).count() == 0
 

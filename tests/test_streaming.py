@@ -17,7 +17,6 @@ import pytest
 
 from folioscope.plans import events, pages, settings, shared, visits
 from folioscope.sources import read_table, runs
-from folioscope.sources.tables import read_stored
 from folioscope.sources.schemas import BY_NAME
 from folioscope.streaming import events as stream_events
 from folioscope.streaming import state as stream_state
@@ -67,7 +66,7 @@ def test_event_ingest_stream(spark, con):
                                lambda src, st: stream_events.run_event_ingest(
                                    spark, src, st, max_files_per_trigger=1))
     assert_same(events.read_clean_events(spark, store), con, events.CLEAN_EVENTS_SQL)
-    quarantine = read_stored(spark, f"{store}/quarantine", events.EVENT_QUARANTINE_SCHEMA)
+    quarantine = events.read_quarantined_events(spark, store)
     assert_same(quarantine, con, events.QUARANTINED_EVENTS_SQL)
 
 
