@@ -30,7 +30,8 @@ def test_two_sections_sharing_a_link_highlight_it_once(spark):
 
 
 def test_json_followed_by_text_is_invalid(spark):
-    texts = ['{"t":"dark"}', ' {"t":"dark"} ', '{"t":"dark"}x', '{"t":"dark"}{}', '{"t":"dark"},{}', '{"t":1}', "", None]
+    texts = ['{"t":"dark"}', ' {"t":"dark"} ', '{"t":"dark"}x', '{"t":"dark"}{}', '{"t":"dark"},{}', '{"t":1}', "", None,
+             '{"t":"dark"}]', '{"t":"dark"}],[1', '{"t":"dark"}]]', '{"t":"dark"},']
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
     found = {r.i: r.v for r in rows.select("i", json_string_field(F.col("text"), "t").alias("v")).collect()}
-    assert [found[i] for i in range(len(texts))] == ["dark", "dark"] + [None] * 6
+    assert [found[i] for i in range(len(texts))] == ["dark", "dark"] + [None] * 10

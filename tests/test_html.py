@@ -3,6 +3,8 @@
 All markup here, broken markup included, is made up for the tests.
 """
 
+import time
+
 import pytest
 
 from folioscope.functions.html import page_elements
@@ -82,3 +84,19 @@ def test_cut_off_markup_never_fails(end):
 def test_a_slash_closes_void_elements_only():
     rows = page_elements("<div/>text<br/></div>")
     assert [(r[2], r[1], r[5]) for r in rows] == [("div", 1, "text"), ("br", 1, "")]
+
+
+@pytest.mark.parametrize("page", [
+    lambda n: "<div>" * n + "</x>" * n, lambda n: "<a " * n, lambda n: "<p>x<!-- " * n + ">", lambda n: "<ul><li>" * n + "</p>" * n,
+    lambda n: "<![if a>" * n], ids=["stray end tags", "unclosed tags", "unclosed comments", "nested lists", "unclosed sections"])
+def test_time_grows_with_the_page_however_broken(page):
+    def seconds(n):
+        start = time.process_time()
+        page_elements(page(n))
+        return time.process_time() - start
+
+    assert min(seconds(40_000) for _ in range(3)) < 3 * min(seconds(20_000) for _ in range(3)) + 0.1
+
+
+def test_text_after_the_last_tag():
+    assert page_elements("<p>a<b x='>'>b</b> &amp; <i c")[0][5] == "a & <i c"

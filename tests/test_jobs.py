@@ -5,7 +5,7 @@ Runs at sf0.01 and on the odd tables (nulls, repeated rows, repeated keys).
 
 import pytest
 
-from folioscope.plans import events, pages, settings, shared, visits
+from folioscope.plans import activity, events, pages, settings, shared, visits
 from folioscope.streaming import events as stream_events
 from folioscope.streaming import state as stream_state
 from tests.oracle import assert_same, duck, data_dir
@@ -27,6 +27,8 @@ CASES = [
     (settings.restore_saved_theme, settings.RESTORE_THEME_SQL),
     (settings.theme_at_page_load, settings.LOAD_THEMES_SQL),
     (settings.theme_share_by_site, settings.DARK_SHARE_SQL),
+    (settings.check_restored_theme, settings.RESTORED_THEME_SQL),
+    (activity.section_reading_time, activity.READING_TIME_SQL),
     (visits.theme_toggle_state, visits.THEME_TOGGLE_SQL),
     (visits.theme_state_per_event, visits.THEME_STATE_SQL),
     (visits.open_service_dialogs, visits.OPEN_SERVICE_DIALOGS_SQL),
