@@ -26,13 +26,13 @@ PHRASES = {
 }
 # Opening or naming words of licences; small changes are allowed.
 NOTICES = {
-    "apache": "licensed under the apache license version 2 0",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that",
-    "cc-by-nc": "licensed under cc by nc 4 0",
-    "cc-by-sa": "licensed under cc by sa 4 0",
-    "mit": "released under the mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software",
-    "mpl": "subject to the terms of the mozilla public license",
+    "apache": ("licensed under the apache license version 2 0",),
+    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted provided that",),
+    "cc-by-nc": ("licensed under cc by nc 4 0",),
+    "cc-by-sa": ("licensed under cc by sa 4 0",),
+    "mit": ("released under the mit license",
+            "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    "mpl": ("subject to the terms of the mozilla public license",),
 }
 # Names of licences; all their word pairs must be found.
 NAMES = {
@@ -46,7 +46,7 @@ NAMES = {
 }
 TEXTS = Path(__file__).parent / "licenses"  # full texts; a file's name starts with its label
 PASSAGE = 24  # words of a full text that make a template
-SHARED = 3  # word pairs that stand in more passages than this tell little and don't vote
+SHARED = 3  # word pairs that stand in more passages than this tell little; they vote only where a passage has few others
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 DRIFT = 2  # neighbouring diagonals at most this far apart belong together
 COVERED = 0.75  # share of a notice's word pairs that must be found
@@ -69,15 +69,17 @@ def _template_pairs(spark: SparkSession) -> DataFrame:
     passages = _passages()
     common = Counter(pair for _, words in passages for pair in set(zip(words, words[1:])))
     templates = [(label, True, 1.0, phrase.split()) for label, phrase in PHRASES.items()]
-    templates += [(label, False, COVERED, notice.split()) for label, notice in NOTICES.items()]
+    templates += [(label, False, COVERED, notice.split()) for label, notices in NOTICES.items() for notice in notices]
     templates += [(label, False, 1.0, name.split()) for label, names in NAMES.items() for name in names]
     whole = len(templates)
     templates += [(label, False, COVERED, words) for label, words in passages]
     rows = []
     for template, (label, exact, least, words) in enumerate(templates):
-        pairs = [(i, *pair) for i, pair in enumerate(zip(words, words[1:])) if template < whole or common[pair] <= SHARED]
-        if template < whole or len(pairs) >= PASSAGE // 2:
-            rows += [(template, label, exact, least, len(words) - 1, len(pairs), *pair) for pair in pairs]
+        pairs = [(i, *pair) for i, pair in enumerate(zip(words, words[1:]))]
+        if template >= whole:
+            rarest = sorted(pairs, key=lambda pair: common[pair[1:]])
+            pairs = rarest[:max(PASSAGE // 2, sum(common[pair[1:]] <= SHARED for pair in pairs))]
+        rows += [(template, label, exact, least, len(words) - 1, len(pairs), *pair) for pair in pairs]
     table = spark.createDataFrame(rows, "template int, label string, exact boolean, least double, size int, pairs int, i int, one string, two string")
     return table.withColumn("pair", F.xxhash64("one", "two"))
 

@@ -51,7 +51,9 @@ class WordTokenizer:
     stands, so each word's ids are worked out once and remembered, up to
     ``remember`` words. The file's own normalizer and split pattern prepare
     new words; their byte pairs are merged in bulk with a table of the same
-    vocabulary, in which a zero byte marks the end of a word.
+    vocabulary, in which a zero byte marks the end of a word. Words with
+    characters that the two libraries class differently (letters added to
+    Unicode lately) are left to the tokenizer itself.
     """
 
     END = "\x00"
@@ -75,6 +77,7 @@ class WordTokenizer:
         self.merge = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
         self.remember = remember
+        self.agreed: dict[str, bool] = {}  # by character
 
     def ids(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian 32-bit integers."""
@@ -91,8 +94,26 @@ class WordTokenizer:
             found = map(self.known.__getitem__, words)
         return b"".join(found)
 
+    def _agrees(self, c: str) -> bool:
+        """Whether both libraries take ``c`` alike: as a letter, a digit or another sign."""
+        if c not in self.agreed:
+            probe = f"a{c}a -{c}"
+            self.agreed[c] = len(self.pieces(probe)) == len(self.whole.pre_tokenizer.pre_tokenize_str(probe))
+        return self.agreed[c]
+
     def _learn(self, words: list[str]) -> None:
-        pieces = [self.pieces(w) for w in self.whole.normalizer.normalize_str(" ".join(words)).split(" ")]
+        normal = self.whole.normalizer.normalize_str(" ".join(words)).split(" ")
+        odd = {c for c in set("".join(normal)) if not c.isascii() and not self._agrees(c)}
+        if odd:
+            left_out = [odd.intersection(n) for n in normal]
+            for word, out in zip(words, left_out, strict=True):
+                if out:
+                    self.known[word] = np.array(self.whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            words = [w for w, out in zip(words, left_out) if not out]
+            normal = [n for n, out in zip(normal, left_out) if not out]
+        if not words:
+            return
+        pieces = [self.pieces(w) for w in normal]
         line = self.END.join([p for of_word in pieces for p in of_word] + [""])
         ids = np.array(self.merge(line), "<u4")
         last = np.flatnonzero(self.ends[ids])[np.cumsum([len(p) for p in pieces]) - 1] + 1
@@ -110,54 +131,69 @@ def pack(tokens: np.ndarray, no_loss: np.ndarray, limits: Limits, last: bool) ->
     over: the caller packs them again with those to come. With ``last`` true,
     that final sequence is cut into lengths that are powers of two, which need
     no padding.
+
+    Examples with as many tokens left, and as many of them without loss, are
+    alike: a step weighs each such kind once, however many examples it has.
     """
-    start, left = np.zeros(len(tokens), np.int64), tokens.astype(np.int64)
-    while left.any():
+    start = np.zeros(len(tokens), np.int64)
+    kinds, kind_of, sizes = np.unique(np.column_stack((tokens, np.minimum(no_loss, tokens))), axis=0,
+                                      return_inverse=True, return_counts=True)
+    left, free = kinds[:, 0].astype(np.int64), kinds[:, 1].astype(np.int64)
+    members = [m.tolist() for m in np.split(np.argsort(kind_of.ravel(), kind="stable"), np.cumsum(sizes))[:-1]]
+    number = {(int(a), int(b)): k for k, (a, b) in enumerate(kinds)}
+    waiting = np.where(left > 0, sizes, 0)
+    while waiting.any():
         room, segments, loss = limits.tokens, limits.segments, limits.loss_tokens
         sequence: list[tuple[int, int, int]] = []
-        before = start.copy(), left.copy()
-        while room and segments and left.any():
+        while room and segments and waiting.any():
             need = np.minimum(left, limits.tokens)
-            bearing = np.maximum(0, start + need - np.maximum(start, no_loss))
-            fits = (need > 0) & (need <= room) & (bearing <= loss)
+            bearing = np.maximum(0, need - free)
+            fits = (waiting > 0) & (need <= room) & (bearing <= loss)
             score = (need * (room / limits.tokens ** 2) + segments / limits.segments ** 2
                      + bearing * (loss / limits.loss_tokens ** 2))
             if fits.any():
-                i = int(np.where(fits, score, -1).argmax())
-                take = int(need[i])
+                k = int(np.where(fits, score, -1).argmax())
+                take = int(need[k])
             else:
-                free = np.maximum(0, no_loss - start)  # tokens ahead of the loss-bearing ones
-                most = np.minimum(np.minimum(left, room), free + loss)
-                i = int(most.argmax())
-                take = int(most[i])
+                most = np.where(waiting > 0, np.minimum(np.minimum(left, room), free + loss), 0)
+                k = int(most.argmax())
+                take = int(most[k])
                 if not take:
                     break
+            i = members[k].pop()
+            waiting[k] -= 1
             sequence.append((i, int(start[i]), take))
-            loss -= max(0, int(start[i]) + take - max(int(start[i]), int(no_loss[i])))
-            room, segments = room - take, segments - 1
             start[i] += take
-            left[i] -= take
-        if room and not left.any():
+            loss -= max(0, take - int(free[k]))
+            room, segments = room - take, segments - 1
+            rest = int(left[k]) - take, max(0, int(free[k]) - take)
+            if rest[0]:
+                if rest not in number:
+                    number[rest] = len(members)
+                    members.append([])
+                    left, free, waiting = np.append(left, rest[0]), np.append(free, rest[1]), np.append(waiting, 0)
+                members[number[rest]].append(i)
+                waiting[number[rest]] += 1
+        if room and not waiting.any():
             if last:
                 yield from _powers_of_two(sequence)
-            else:
-                start[:], left[:] = before
             return
         yield sequence
 
 
 def _powers_of_two(sequence: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, int]]]:
+    sequence = sequence[::-1]
     total = sum(length for *_, length in sequence)
     while total:
         room, out = 1 << (total.bit_length() - 1), []
         total -= room
         while room:
-            i, start, length = sequence.pop(0)
+            i, start, length = sequence.pop()
             take = min(length, room)
             out.append((i, start, take))
             room -= take
             if take < length:
-                sequence.insert(0, (i, start + take, length - take))
+                sequence.append((i, start + take, length - take))
         yield out
 
 
@@ -166,15 +202,15 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(),
-                   block_tokens: int = 2_000_000, prompt: str | None = None) -> DataFrame:
+                   block_tokens: int = 2_000_000, block_examples: int = 100_000, prompt: str | None = None) -> DataFrame:
     """Pack all documents (``doc_id``, ``text``) into training sequences.
 
     Returns a row per piece: the document, the piece's ``start`` among the
     document's tokens, its ``length`` and ``ids`` (little-endian 32-bit), the
     document's ``doc_tokens`` with the closing ``end_id``, and where the piece
     lies: ``sequence_id`` and ``offset``. A null or empty text is the closing
-    token alone. Repeated rows are packed once each. ``block_tokens`` bounds
-    what a task holds at a time.
+    token alone. Repeated rows are packed once each. ``block_tokens`` and
+    ``block_examples`` bound what a task holds at a time.
 
     ``prompt`` names a column with the text that ``text`` answers. Its tokens
     come first and bear no loss: those before ``prompt_tokens`` in a document.
@@ -214,7 +250,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits
                 ids = first + words.ids(text.as_py() or "") + end
                 held.append((doc, ids, 0, len(ids) // 4, len(first) // 4))
                 waiting += len(ids) // 4
-                if waiting >= block_tokens:
+                if waiting >= block_tokens or len(held) >= block_examples:
                     yield from placed(False)
                     waiting = sum(len(h[1]) // 4 for h in held)
         yield from placed(True)

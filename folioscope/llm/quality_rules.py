@@ -9,11 +9,8 @@ from folioscope.llm.common import SPACES, let, read_documents, whole_text
 
 WINDOW = 3
 
-# Everyday words of the languages the rules are meant for.
-STOP_WORDS = ("a an and are as at be by for from he in is it of on or that the this to was were will with "
-              "au aux ce ces dans de des du elle en est et il la le les ne par pas pour que qui sur un une "
-              "auf das dem den der des die ein eine es für im ist mit nicht sich sie und von zu "
-              "con del el las los no por se una y").split()
+# The commonest stop words of languages written with spaces are short, whatever the language: "of", "и", "ve".
+STOP_WORD = r"(?<!\S)\p{L}\p{M}*+(?:\p{L}\p{M}*+){0,2}(?![^\s.,;:!?])"
 
 # Measure, smallest and largest value of a text worth keeping.
 THRESHOLDS = (
@@ -51,7 +48,6 @@ def measures(text: Column) -> dict[str, Column]:
     trimmed = F.btrim(text, F.lit(SPACES))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(SPACES)) != "")
-    stop = r"(?<!\S)(?:" + "|".join(STOP_WORDS) + r")(?![^\s.,;:!?])"
     return {
         "counted": let(words, lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
@@ -60,7 +56,7 @@ def measures(text: Column) -> dict[str, Column]:
         "lines": let(lines, lambda v: F.struct(
             F.size(v).alias("n"), (F.size(v) - F.size(F.array_distinct(v))).cast("long").alias("again"))),
         "n_bars": F.regexp_count(text, F.lit(r"\|")),
-        "n_stop": F.regexp_count(text, F.lit(stop)),
+        "n_stop": F.regexp_count(text, F.lit(STOP_WORD)),
         "n_shout": F.regexp_count(text, F.lit(r"!!")),
     }
 
@@ -79,6 +75,10 @@ def passes(thresholds: tuple[tuple[str, float | None, float | None], ...]) -> Co
 def apply_quality_rules(docs: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
     """Measures of every text in ``docs`` (null: no words) and ``kept``, whether all rules hold.
 
+    Stop words are taken to be words of one to three letters, so that no
+    language is favoured. Repeated rows get equal verdicts; a text of any
+    length is measured whole.
+
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, the ratios the table names, ``kept``.
     """

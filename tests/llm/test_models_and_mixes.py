@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -67,12 +68,22 @@ def test_packing_keeps_every_limit_and_token(limits, last):
     assert counts.max() == 1 and (not last or counts.min() == 1)
 
 
+@pytest.mark.parametrize("tokens", [np.ones(300_000, int), np.arange(300_000) % 40 + 1], ids=["empty texts", "short texts"])
+def test_packing_of_very_many_short_examples(tokens):
+    placed = np.zeros(len(tokens), int)
+    start = time.process_time()
+    for sequence in packing.pack(tokens, np.zeros(len(tokens), int), packing.Limits(), last=True):
+        for i, _, n in sequence:
+            placed[i] += n
+    assert (placed == tokens).all() and time.process_time() - start < 120
+
+
 def test_packed_documents_hold_the_tokenizers_ids(spark):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     rng = random.Random(4)
-    texts = [None, "", "It's I'LL Ünïcode ΣΑΣ 你好! \x1cq\x1d a\x85b", "q\x00z r", "<|endoftext|> hi", "🙂🙂 x", "ab " * 9000]
+    texts = [None, "", "It's I'LL Ünïcode ΣΑΣ 你好! \x1cq\x1d a\x85b", "q\x00z r", "<|endoftext|> hi", "🙂🙂 x", "a\ua7cee x\u1c89 \U0001e5d0b ok", "ab " * 9000]
     texts += [invented(rng, LETTERS[lang], rng.randint(1, 400)) for lang in LETTERS for _ in range(20)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = packing.packed_report(docs).toPandas().sort_values(["sequence_id", "offset"])

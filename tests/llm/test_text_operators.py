@@ -114,6 +114,20 @@ def test_quality_measures(docs, texts, empty):
     assert quality_rules.apply_quality_rules(empty).count() == 0
 
 
+def test_clean_prose_of_any_language_is_kept(spark):
+    prose = {
+        "ru": "Вчера мы шли по берегу реки и долго говорили о том, как он жил в старом доме на горе, где не было ни света, ни воды.",
+        "tr": "Dün akşam eve geldim ve bir süre kitap okudum, çünkü o gün çok yorgundum ama yine de uyumak istemedim.",
+        "fi": "Hän asui talossa joen rannalla ja kertoi, että se on ollut tyhjä jo monta vuotta, vaikka katto oli ehjä.",
+        "en": "We walked along the river and talked about the old house on the hill, which had no light and no water for years."}
+    # Each sentence comes with other numbers, so that nothing repeats.
+    texts = [" ".join(" ".join(f"{w} {i}{j}" if j % 4 == 0 else w for j, w in enumerate(t.split())) for i in range(4)) for t in prose.values()]
+    junk = ["word" + " longer-token" * 3 + " ".join(f" item{i}code" for i in range(80)), "| a | b " * 40, " ".join(f"${i}#" for i in range(90))]
+    docs = spark.createDataFrame(list(enumerate(texts + junk)), "doc_id long, text string")
+    thresholds = [rule for rule in quality_rules.THRESHOLDS if rule[0] != "repeat_share"]
+    assert {r.doc_id for r in quality_rules.apply_quality_rules(docs, thresholds).collect() if r.kept} == {0, 1, 2, 3}
+
+
 def test_licence_phrases_and_notices(docs, texts, empty):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     want = set()
@@ -132,7 +146,7 @@ def test_licence_phrases_and_notices(docs, texts, empty):
 def test_licences_by_name_and_by_parts_of_their_text(spark):
     part = lambda name, a, b: " ".join((license_scan.TEXTS / name).read_text().split()[a:b])
     cases = [("CC BY-NC 4.0", "cc-by-nc"), ("see the Apache License, Version 2.0", "apache"), ("Licensed under the Apache License 2.0", "apache"),
-             ("MIT License", "mit"), (part("mit-text.txt", 60, 130), "mit-text"), (part("apache.txt", 700, 800), "apache"),
+             ("MIT License", "mit"), (part("mit.text.txt", 60, 130), "mit"), (part("apache.txt", 700, 800), "apache"),
              (part("bsd.txt", 90, 170), "bsd"), (part("mpl.txt", 900, 1000), "mpl"), (part("gpl.3.txt", 2000, 2100), "gpl"),
              ("a licence of version 2 0 of the work", None), ("GNU license version 2 0", None)]
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
@@ -140,6 +154,13 @@ def test_licences_by_name_and_by_parts_of_their_text(spark):
     assert found == {(i, label) for i, (_, label) in enumerate(cases) if label}
 
 
+def test_every_passage_of_a_licence_is_searched_for(spark):
+    passages = license_scan._passages()
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, (_, words) in enumerate(passages)], "doc_id long, text string")
+    found = {(r.doc_id, r.label) for r in license_scan.scan_licenses(docs).collect()}
+    assert {(i, label) for i, (label, _) in enumerate(passages)} <= found
+
+
 @pytest.mark.parametrize("text, want", [
     ("x@y.co.m_z@q.w a@b a.b@c.d", ["email:0:8", "email:8:14", "email:19:26"]),
     ("1.2.3.4.5.6.7.8 999.1.1.1 01.002.3.4", ["ip:0:7", "ip:8:15", "ip:26:36"]),
