@@ -52,6 +52,21 @@ def test_toxic_texts_get_higher_grades(spark):
     assert {r.severity for r in toxicity.score_toxicity(docs, None).collect()} == {0.0}
 
 
+def test_every_telling_word_counts_however_many_there_are(spark):
+    rng = random.Random(6)
+    insults = [f"zl{a}{b}x" for a in "aeiouyäöü" for b in "bdfgklmnprstvwz"]  # made-up words stand for insults
+    rows = [(i, f"{invented(rng, LETTERS['aa'], 20)} {rng.choice(insults) if i % 2 else ''}", 7) for i in range(4000)]
+    docs = spark.createDataFrame(rows + rows[:9], "doc_id long, text string, severity int")
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(3000)], "doc_id long, quality int, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    found = toxicity.score_toxicity(docs, model).collect()
+    assert len(found) == len(rows) + 9 and sum(r.toxic != (r.doc_id % 2) for r in found) < 20
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, f"{insults[0]} " * 300_000), (4, insults[0])], "doc_id long, text string")
+    severity = {r.doc_id: r.severity for r in toxicity.score_toxicity(odd, model).collect()}
+    assert severity[1] == severity[2] < severity[3] == severity[4]
+    assert toxicity.score_toxicity(odd.limit(0), model).count() == 0
+
+
 @pytest.mark.parametrize("limits", [packing.Limits(64, 8, 64), packing.Limits(64, 3, 40)])
 @pytest.mark.parametrize("last", [True, False])
 def test_packing_keeps_every_limit_and_token(limits, last):
