@@ -42,24 +42,26 @@ class GramTable:
 
     def __init__(self, grams: list[bytes]):
         size = 1 << (2 * len(grams)).bit_length()
-        used, keys, held = np.zeros(size, bool), np.zeros(size, np.uint64), np.empty(size, object)
+        held = np.full(size, -1)  # the first n-gram that took a slot
         key = np.fromiter(map(xxhash.xxh64_intdigest, grams), np.uint64, len(grams))
         gram = np.empty(len(grams), object)
         gram[:] = grams
-        self.slots = (key % np.uint64(size)).astype(np.int64)
+        self.slots = (key & np.uint64(size - 1)).astype(np.int64)
         waiting = np.arange(len(grams))
         while len(waiting):
             slots = self.slots[waiting]
-            free = ~used[slots]
-            keys[slots[free]], held[slots[free]] = key[waiting[free]], gram[waiting[free]]
-            used[slots[free]] = True
-            found = keys[slots] == key[waiting]
-            found[found] = held[slots[found]] == gram[waiting[found]]
+            free = held[slots] < 0
+            held[slots[free]] = waiting[free]
+            first = held[slots]
+            found = key[first] == key[waiting]
+            again = np.flatnonzero(found & (first != waiting))
+            found[again] = gram[first[again]] == gram[waiting[again]]
             waiting = waiting[~found]
             self.slots[waiting] = (self.slots[waiting] + 1) % size
         self.counts = np.bincount(self.slots, minlength=size)
         self.buckets = np.zeros(size, np.int64)
-        self.buckets[used] = [crc32(g) % BUCKETS for g in held[used]]
+        used = np.flatnonzero(held >= 0)
+        self.buckets[used] = np.fromiter(map(crc32, gram[held[used]]), np.int64, len(used)) % BUCKETS
 
 
 def gram_pieces(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, GramTable]]:
