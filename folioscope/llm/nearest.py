@@ -209,8 +209,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
     asking = visits.join(large, "cell", "left").select(
         "vec_id", "vector", "cell", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")).select(
         "vec_id", "vector", F.xxhash64("cell", "part").alias("block"))
-    found = compare_in_blocks(split, asking, _best_of_block(width, k), FOUND).distinct()
-    return ranked(found, ["query_id"], "score", "vec_id", k).select("query_id", "rank", "vec_id", "score")
+    # Each table brings in a row once at most, so the best k rows are among the best k * TABLES.
+    found = ranked(compare_in_blocks(split, asking, _best_of_block(width, k), FOUND), ["query_id"], "score", "vec_id", k * TABLES)
+    return ranked(found.drop("rank").distinct(), ["query_id"], "score", "vec_id", k).select("query_id", "rank", "vec_id", "score")
 
 
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

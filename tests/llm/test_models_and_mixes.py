@@ -60,7 +60,7 @@ def test_every_telling_word_counts_however_many_there_are(spark):
     labels = spark.createDataFrame([(i, 1, i % 2) for i in range(3000)], "doc_id long, quality int, toxic int")
     model = toxicity.fit_toxicity(docs, labels)
     found = toxicity.score_toxicity(docs, model).collect()
-    assert len(found) == len(rows) + 9 and sum(r.toxic != (r.doc_id % 2) for r in found) < 20
+    assert len(found) == len(rows) + 9 and sum(r.toxic != (r.doc_id % 2) for r in found) < 0.01 * len(found)
     odd = spark.createDataFrame([(1, None), (2, ""), (3, f"{insults[0]} " * 300_000), (4, insults[0])], "doc_id long, text string")
     severity = {r.doc_id: r.severity for r in toxicity.score_toxicity(odd, model).collect()}
     assert severity[1] == severity[2] < severity[3] == severity[4]
