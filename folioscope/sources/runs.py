@@ -39,7 +39,7 @@ def live_runs(spark: SparkSession, path: str) -> list[Run]:
     return [(int(level), name) for level, name in (line.split() for line in lines)]
 
 
-def _publish(spark: SparkSession, path: str, runs: list[Run]) -> None:
+def publish_runs(spark: SparkSession, path: str, runs: list[Run]) -> None:
     """Name ``runs`` as those that count."""
     fs, written = file_system(spark, f"{path}/live-{uuid.uuid4().hex}")
     stream = fs.create(written)
@@ -90,4 +90,4 @@ def add_run(rows: DataFrame, path: str, schema: str, combine: Callable[[DataFram
         merged = write(combine(_union(spark, path, schema, full)), level + 1)
         runs = [run for run in runs if run[0] != level] + [merged]
         level += 1
-    _publish(spark, path, runs)
+    publish_runs(spark, path, runs)

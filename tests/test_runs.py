@@ -53,7 +53,7 @@ def test_a_stopped_write_loses_nothing(spark, monkeypatch, job):
         raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as patch:
-        patch.setattr(runs, "_publish", stop)
+        patch.setattr(runs, "publish_runs", stop)
         with pytest.raises(RuntimeError, match="stopped for the test"):
             write(spark, raw, store)
     assert spark_rows(read(spark, store).drop("n_fetches")) == before
