@@ -42,6 +42,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def running(values: Column, start: int, combine: Callable[[Column, Column], Column], stretch: int = 128) -> Column:
+    """For each of the integers ``values``, ``combine`` over ``start`` and all values before it.
+
+    Arrays cannot be appended to in place, so results are gathered in short
+    stretches: a long array does not take time that grows with its square.
+    """
+    state = lambda at, seen: F.struct(at.alias("at"), seen.alias("seen"))
+
+    def over_stretch(done: Column, values: Column, first: Column) -> Column:
+        one = lambda s, value: state(combine(s["at"], value), F.concat(s["seen"], F.array(s["at"])))
+        part = F.aggregate(F.slice(values, first, stretch), state(done["at"], F.array().cast("array<int>")), one)
+        return let(part, lambda s: state(s["at"], F.concat(done["seen"], F.array(s["seen"]))))
+
+    return let(values, lambda values: F.flatten(F.aggregate(
+        F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(stretch)),
+        state(F.lit(start), F.array().cast("array<array<int>>")),
+        lambda done, first: over_stretch(done, values, first), lambda done: done["seen"])))
+
+
 def stored(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared store and read it back.
 

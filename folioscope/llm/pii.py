@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioscope.llm.common import read_documents, stored, whole_text, work_dir
+from folioscope.llm.common import let, read_documents, running, stored, whole_text, work_dir
 
 # Patterns start where the last match ended or where no match could have begun earlier, so that
 # long runs of letters or digits are read once; possessive repeats never step back.
@@ -31,6 +31,7 @@ CONTEXTS = 4  # different texts in which term and entity must meet
 DISCLOSED = 0.9  # share of an entity's information that a term may not reach
 SLOTS = 1 << 18  # of the sieve that keeps most rows out of a join
 PARTS = 16  # that the rows of one term are split into
+BLOCK = 1024  # characters of a text that are looked through for a place in it
 
 
 def _digits(found: Column) -> Column:
@@ -54,16 +55,14 @@ def spans_of(text: Column, pattern: Column | str, kind: str, rank: int) -> Colum
     """
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), part["found"].alias("found"))
-        return F.struct(end.alias("at"), F.when(part["found"].isNull(), state["spans"]).otherwise(
-            F.concat(state["spans"], F.array(span))).cast(SPANS).alias("spans"))
+    def placed(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda part: F.length(part["gap"]) + F.coalesce(F.length(part["found"]), F.lit(0)))
+        return F.zip_with(parts, running(lengths, 0, lambda at, length: at + length), lambda part, at: F.struct(
+            (at + F.length(part["gap"])).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
+            (at + F.length(part["gap"]) + F.length(part["found"])).alias("end"), part["found"].alias("found")))
 
-    return F.aggregate(parts, empty, step, lambda state: state["spans"])
+    return F.filter(let(parts, placed), lambda span: span["found"].isNotNull()).cast(SPANS)
 
 
 def personal_data(text: Column) -> Column:
@@ -131,11 +130,20 @@ def places_of(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 def _redacted(text: Column, spans: Column, mark=lambda kind: F.concat(F.lit("["), kind, F.lit("]"))) -> Column:
     """``text`` with each span replaced by a mark, its kind in brackets; a span inside another one goes with it."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    step = lambda state, s: F.when(s["end"] <= state["at"], state).otherwise(F.struct(
-        s["end"].alias("at"), F.concat(state["out"], F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0))),
-                                       mark(s["kind"])).alias("out")))
-    return F.aggregate(spans, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    def stretch(blocks: Column, start: Column, length: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        near = F.slice(blocks, first + 1, F.floor(length / BLOCK).cast("int") + 2)
+        return F.substring(F.array_join(near, ""), start - first * BLOCK + 1, length)
+
+    def rest(blocks: Column) -> Column:
+        reached = running(F.transform(spans, lambda s: s["end"]), 0, F.greatest)
+        pieces = F.zip_with(spans, reached, lambda s, at: F.when(s["end"] <= at, F.lit("")).otherwise(
+            F.concat(stretch(blocks, at, F.greatest(s["start"] - at, F.lit(0))), mark(s["kind"]))))
+        return F.concat(F.array_join(pieces, ""), F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text)))
+
+    # Characters are found by counting from the start of a string: in blocks, they are never far from it.
+    return F.when(F.size(spans) == 0, text).otherwise(
+        let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), rest))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ import base64
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from folioscope.llm import fingerprints, license_scan, line_dedup, near_duplicates, pii, quality_rules
 
@@ -71,6 +73,35 @@ def test_lines_shared_by_documents_stay_in_the_last_one(docs, texts, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_later_documents_lose_lines_that_stored_runs_know(spark, scratch):
+    notice, news = "this notice stands below every page of the site", "a line of the second delivery, found in five of its texts"
+    frame = lambda texts, start: spark.createDataFrame([(start + i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    first = frame([f"page {i}\n{notice}" for i in range(6)], 0)
+    later = frame([f"page {i}\n{news}" for i in range(5)] + [f"one more\n{notice.upper()} "], 10)
+    kept = lambda docs: {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, runs=f"{scratch}/line-runs").collect()}
+    for _ in range(2):  # the second time as after a stop
+        assert kept(first) == {i: f"page {i}" + f"\n{notice}" * (i == 5) for i in range(6)}
+    for _ in range(2):
+        assert kept(later) == {10 + i: f"page {i}" + f"\n{news}" * (i == 4) for i in range(5)} | {15: "one more"}
+
+
+def test_a_very_common_line_is_dealt_over_tasks(spark):
+    lines = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(
+        F.concat(F.lit("k"), F.col("id") % 1000)).cast("binary").alias("key"))
+    counted = lines.groupBy("key").count().where("count > 1")
+    found = line_dedup._matching(lines, counted)
+    assert found.count() == lines.join(counted, "key").count()
+    sizes = found.where(F.col("key") == F.lit(b"hot")).groupBy(F.spark_partition_id()).count()
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        assert max(r["count"] for r in sizes.collect()) < 500
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 @pytest.mark.parametrize("width, threshold", [(3, 0.85), (5, 0.8)])
 def test_near_duplicate_groups(docs, texts, width, threshold):
     def shingles(text):
@@ -173,6 +204,16 @@ def test_personal_data_spans(spark, text, want):
     assert all(s.found not in row.text for s in row.base)
 
 
+def test_a_text_of_very_many_addresses_is_cleaned_in_time(spark):
+    # Invented addresses, among letters of several bytes; some numbers lie inside an address.
+    text = " ".join(f"é😀 user{i}@host{i % 7}.example 10.0.{i % 256}.1@x.y" for i in range(40_000))
+    began = time.monotonic()
+    row = pii.sanitise(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert time.monotonic() - began < 300
+    assert all(text[s.start:s.end] == s.found for s in row.spans) and len(row.spans) == 120_000
+    assert row.text == " ".join(["é😀 [email] [email]"] * 40_000)
+
+
 def test_a_term_that_only_goes_with_one_number_is_removed(spark):
     near = [f"{a} calls Zebulon at +1 555 010 9999 about {a}" for a in ("rain", "snow", "wind", "hail", "heat", "mist")]
     other = [f"calls about the weather at number {i}" for i in range(60)]
