@@ -102,8 +102,8 @@ def test_a_very_common_line_is_dealt_over_tasks(spark):
             spark.conf.unset(name)
 
 
-@pytest.mark.parametrize("width, threshold", [(3, 0.85), (5, 0.8)])
-def test_near_duplicate_groups(docs, texts, width, threshold):
+def similar_groups(texts, width, threshold):
+    """Size of every text's shingle set and the smallest id reachable over links, by comparing all pairs."""
     def shingles(text):
         words = WORD.findall((text or "").translate(LOWER))
         return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
@@ -118,8 +118,31 @@ def test_near_duplicate_groups(docs, texts, width, threshold):
                     group[a] = group[b] = min(group[a], group[b])
         if group == before:
             break
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+@pytest.mark.parametrize("width, threshold", [(3, 0.85), (5, 0.8)])
+def test_near_duplicate_groups(docs, texts, width, threshold):
     found = near_duplicates.near_duplicates(docs, width, threshold).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == similar_groups(texts, width, threshold)
+
+
+def test_a_family_wider_than_a_block_loses_no_link(spark, monkeypatch):
+    """Copies of several versions of a letter, some of them just below the threshold to others."""
+    rng = random.Random(11)
+    letter = [f"w{rng.randrange(400)}" for _ in range(150)]
+    versions = [letter[:at] + [f"v{at}x{i}" for i in range(n)] + letter[at + n:] for at, n in ((0, 0), (20, 10), (60, 14), (100, 22))]
+    texts = []
+    for i in range(160):
+        copy = list(versions[i % 4])
+        for _ in range(rng.choice((0, 1, 2, 4, 6))):
+            copy[rng.randrange(len(copy))] = f"n{rng.randrange(30)}"
+        texts.append((i, " ".join(copy)))
+    want = similar_groups(texts, 3, 0.85)
+    assert 3 < len({group for _, group in want.values()}) < 100
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20 * near_duplicates.EACH)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 3, 0.85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
 
 
 def test_near_duplicates_of_an_empty_table(empty):
