@@ -224,7 +224,7 @@ def _links_by_rare_shingles(sets: DataFrame, groups: DataFrame, threshold: float
         F.explode(F.sequence(F.lit(0), F.col("outer") - 1 + F.when(is_main, 0).otherwise(F.col("inner")))).alias("other")).where("block != other")
     cells = placed.select("component", "shingle", "rep", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
     return stored(cells.join(sets.select("rep", "shingles"), "rep").groupBy("component", "shingle", "one", "two")
-                  .applyInPandas(_links_within(threshold), "a long, b long"), f"{folder}/rare_links")
+                  .applyInPandas(_links_within(threshold), "a long, b long").distinct(), f"{folder}/rare_links")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
