@@ -3,9 +3,11 @@
 All pages and events here are made up for the tests.
 """
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from folioscope.operators import Step, explode_elements, select_elements
+from folioscope.functions.html import page_elements
+from folioscope.operators import Step, elements as element_table, explode_elements, select_elements
 from folioscope.plans import pages as page_jobs
 from folioscope.plans import shared as shared_jobs
 
@@ -22,6 +24,19 @@ def test_explode_matches_tokenizer_and_skips_empty(spark):
     assert rows[2].text == "x"
 
 
+def test_elements_leave_in_small_batches_however_many_pages_arrive():
+    htmls = ["<p>" + "<b class='x'>word</b>" * (row % 7) * 100 for row in range(1000)] + [None, "", "no markup"]
+    pages = pa.RecordBatch.from_pydict({"page_id": range(len(htmls)), "html": pa.array(htmls)})
+    batches = list(element_table._tokenize_batches(["page_id"], "html")([pages]))
+    largest = max(len(html or "") for html in htmls)
+    for batch in batches:
+        read = sum(len(htmls[page]) for page in set(batch["page_id"].to_pylist()))
+        assert read < element_table.CHARS_PER_BATCH + largest
+    assert [(row["page_id"], row["pos"], row["last_pos"], row["tag"], row["attrs"], row["classes"], row["text"])
+            for batch in batches for row in batch.to_pylist()] == [
+        (page, *record) for page, html in enumerate(htmls) for record in page_elements(html)]
+
+
 def test_class_tokens_match_whole(spark):
     pages = _pages(spark, [(1, '<div class="card wide">a</div><div class="card-box">b</div>'
                               '<div class="Card">c</div>')])
